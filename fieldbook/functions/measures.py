@@ -61,7 +61,7 @@ def to_number(text: Column | str) -> Column:
 
 def us_date(text: Column | str) -> Column:
     """Unpadded month/day/year text (3/7/2023) to a date; bad text is null."""
-    return F.try_to_date(_c(text), F.lit("M/d/yyyy"))
+    return F.try_to_date(_c(text), "M/d/yyyy")
 
 
 def nan_to_null(col: Column | str) -> Column:

@@ -60,3 +60,8 @@ def odd_dir(data_root) -> str:
     if not path.exists():
         pytest.skip("no odd-rows folder beside the scale folders")
     return str(path)
+
+
+@pytest.fixture(scope="session")
+def sf01(data_root) -> str:
+    return str(data_root / "sf0.1")
