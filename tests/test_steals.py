@@ -76,3 +76,54 @@ def test_csv_export_round_trip(spark, odd_dir, tmp_path):
     want = st.pitcher_pitch_class_profiles(spark, odd_dir)
     assert back.select("player_name", "pitch_class").exceptAll(want.select("player_name", "pitch_class")).count() == 0
     assert any(any(ord(ch) > 127 for ch in row[0]) for row in lines)
+
+
+def test_steal_model_acceptance_and_reload(spark, sf001):
+    from pyspark.ml import PipelineModel
+
+    from fieldbook.operators.metrics import auc_by
+    from fieldbook.operators.models import saved_path
+    from fieldbook.plans import steal_model as sm
+
+    scored = sm.steal_boosted_model(spark, sf001).cache()
+    rows = scored.collect()
+    assert rows and all(0.0 <= r.p_stole <= 1.0 for r in rows)
+    mean_p = sum(r.p_stole for r in rows) / len(rows)
+    mean_y = sum(r.stole for r in rows) / len(rows)
+    assert abs(mean_p - mean_y) <= 0.05
+    assert auc_by(scored, [], "stole", "p_stole").first().auc > 0.5
+    paths = [p for k, p in __import__("fieldbook.operators.models", fromlist=["_SAVED"])._SAVED.items()
+             if k.startswith("steal-boosted|")]
+    again = sm.score(PipelineModel.load(paths[0]), st.linked_attempts(spark, sf001))
+    again = {r.steal_pitch_id: r.p_stole for r in again.select("steal_pitch_id", "p_stole").collect()}
+    assert again == {r.steal_pitch_id: r.p_stole for r in rows}
+
+    probs = sm.matchup_steal_probability(spark, sf001).collect()
+    by_req = {}
+    for r in probs:
+        assert 0.0 <= r.p_stole <= 1.0
+        by_req.setdefault(r.request_id, []).append(r)
+    for rs in by_req.values():
+        lo, hi = min(r.p_stole for r in rs), max(r.p_stole for r in rs)
+        assert lo - 1e-12 <= rs[0].overall_p <= hi + 1e-12
+        assert sum(r.usage for r in rs) == pytest.approx(1.0)
+
+
+def test_holdout_calibration_beats_training_mean(spark, sf01):
+    from fieldbook.plans import steal_model as sm
+
+    rows = sm.steal_model_holdout_calibration(spark, sf01).collect()
+    assert rows and len({r.brier for r in rows}) == 1 and len({r.best_round for r in rows}) == 1
+    n = sum(r.n for r in rows)
+    mean_y = sum(r.mean_outcome * r.n for r in rows) / n
+    baseline = mean_y * (1 - mean_y)  # Brier of a constant score at (about) the base rate
+    assert rows[0].brier < baseline + 0.02
+    assert 1 <= rows[0].best_round <= sm.ROUNDS
+
+
+def test_best_round_patience():
+    from fieldbook.plans.steal_model import best_round
+
+    assert best_round([5, 4, 3, 3.5, 3.2, 3.1], patience=2) == 3
+    assert best_round([5, 4, 3, 2, 1], patience=2) == 5
+    assert best_round([1, 2, 3, 4], patience=2) == 1
