@@ -99,3 +99,37 @@ def test_prior_season_gap_gives_no_delta(spark):
         if c not in seasons.columns:
             seasons = seasons.withColumn(c, F.lit(None).cast("double"))
     assert pt.season_deltas(seasons).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_speed_quantiles_within_rank_error(spark, request, folder):
+    base = request.getfixturevalue(folder)
+    got = pt.velocity_quantiles_approx(spark, base).collect()
+    con = duck(base)
+    groups = con.sql(
+        "SELECT pitcher, pitch_type, game_year, list(release_speed ORDER BY release_speed) FROM pitch_events "
+        "WHERE release_speed IS NOT NULL AND NOT isnan(release_speed) AND pitch_type IS NOT NULL GROUP BY ALL"
+    ).fetchall()
+    values = {(p, t, y): v for p, t, y, v in groups}
+    assert len(got) == len(values)
+    for r in got:
+        vals = values[(r.pitcher, r.pitch_type, r.game_year)]
+        assert r.n == len(vals)
+        tol = max(1, math.floor(0.01 * r.n))
+        for q, v in ((0.5, r.p50), (0.9, r.p90)):
+            want = math.ceil(q * r.n)
+            ranks = [i + 1 for i, x in enumerate(vals) if x == v]
+            assert ranks and min(abs(k - want) for k in ranks) <= tol
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_distinct_batters_within_five_percent(spark, request, folder):
+    base = request.getfixturevalue(folder)
+    got = {(r.pitcher, r.game_year): r for r in pt.distinct_batters_approx(spark, base).collect()}
+    want = duck(base).sql(
+        "SELECT pitcher, game_year, count(*), count(DISTINCT batter) FROM pitch_events WHERE batter IS NOT NULL GROUP BY ALL"
+    ).fetchall()
+    assert len(got) == len(want)
+    for p, y, n, d in want:
+        r = got[(p, y)]
+        assert r.n_pitches == n and abs(r.batters_approx - d) <= 0.05 * d
