@@ -68,3 +68,12 @@ def nan_to_null(col: Column | str) -> Column:
     """Floating NaN becomes SQL null, which every aggregate then skips."""
     c = _c(col)
     return F.when(~F.isnan(c), c)
+
+
+def format_measure(col: Column | str, digits: int, scale: float = 1.0, suffix: str = "") -> Column:
+    """Report text: the value times ``scale``, rounded to ``digits``, then ``suffix`` (null stays null).
+
+    Shares shown as percentages use ``scale=100, digits=1, suffix='%'``.
+    """
+    v = F.round(_c(col).cast("double") * F.lit(scale), digits)
+    return F.concat(F.format_number(v, digits), F.lit(suffix))
