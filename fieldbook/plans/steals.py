@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldbook.functions.codes import PITCH_CLASSES, pitch_class
@@ -85,13 +85,11 @@ FEATURE_LAYOUT = (
 )
 
 
-def _counted(df: DataFrame, name: str, counts: dict[str, Observation] | None) -> DataFrame:
-    """Attach a row count that Spark fills in while the plan runs (no extra job)."""
-    if counts is None:
-        return df
-    obs = Observation(name)
-    counts[name] = obs
-    return df.observe(obs, F.count(F.lit(1)).alias("rows"))
+def _counted(df: DataFrame, name: str, steps: dict[str, DataFrame] | None) -> DataFrame:
+    """Remember ``df`` as the named linkage step, so its rows can be reported."""
+    if steps is not None:
+        steps[name] = df
+    return df
 
 
 def real_throw_rows(throws: DataFrame) -> DataFrame:
@@ -135,12 +133,12 @@ def link_attempts(
     pitches: DataFrame,
     throws: DataFrame,
     leads: DataFrame,
-    counts: dict[str, Observation] | None = None,
+    counts: dict[str, DataFrame] | None = None,
 ) -> DataFrame:
     """One row per stolen-base attempt found in all three feeds.
 
-    ``counts``, when given, receives an ``Observation`` per step (rows after
-    each filter, de-duplication and join), filled when the result runs.
+    ``counts``, when given, receives the DataFrame of every step (after each
+    filter, de-duplication and join) for ``report_counts``.
     """
     throws = _counted(real_throw_rows(throws), "throws_tracked", counts)
     throws = _counted(keep_unique_keys(throws, TRACK_KEYS), "throws_unique_key", counts)
@@ -194,9 +192,14 @@ def link_attempts(
     return _counted(linked, "attempts_linked", counts)
 
 
-def report_counts(counts: dict[str, Observation]) -> dict[str, int]:
-    """Row counts per linkage step, logged; call after the linked rows have run."""
-    report = {name: int(obs.get.get("rows", 0)) for name, obs in counts.items()}
+def report_counts(steps: dict[str, DataFrame]) -> dict[str, int]:
+    """Row counts per linkage step, in one Spark job, logged."""
+    parts = [df.select(F.lit(name).alias("step"), F.lit(1).alias("one")) for name, df in steps.items()]
+    union = parts[0]
+    for part in parts[1:]:
+        union = union.unionByName(part)
+    found = {r["step"]: r["rows"] for r in union.groupBy("step").agg(F.count("one").alias("rows")).collect()}
+    report = {name: int(found.get(name, 0)) for name in steps}
     for name, n in report.items():
         log.info("steal linkage %s: %d rows", name, n)
     return report
@@ -365,10 +368,12 @@ def _feeds(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, Da
 
 def write_linked_attempts(spark: SparkSession, base_dir: str, out_dir: str) -> tuple[DataFrame, dict[str, int]]:
     """Link the feeds, write the attempts table to ``out_dir`` and report step counts."""
-    counts: dict[str, Observation] = {}
-    linked = link_attempts(*_feeds(spark, base_dir), counts=counts)
+    steps: dict[str, DataFrame] = {}
+    linked = link_attempts(*_feeds(spark, base_dir), counts=steps)
     linked.write.mode("errorifexists").parquet(out_dir)
-    return spark.read.parquet(out_dir), report_counts(counts)
+    written = spark.read.parquet(out_dir)
+    report = report_counts({**{k: v for k, v in steps.items() if k != "attempts_linked"}, "attempts_linked": written})
+    return written, report
 
 
 def steal_attempt_linkage(spark: SparkSession, base_dir: str) -> DataFrame:

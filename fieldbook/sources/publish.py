@@ -65,23 +65,21 @@ def publish_csv(df: DataFrame, root: str) -> int:
     """Write ``df`` as headered UTF-8 CSV ('NA' for null) in a new version of ``root``.
 
     Fields holding the separator or a quote are quoted. Returns the number of
-    rows written, counted while writing.
+    rows written, counted from the written files.
     """
-    from pyspark.sql import Observation, functions as F
-
     spark = df.sparkSession
     version = new_version_name()
-    obs = Observation("rows_written")
+    path = f"{root}/{version}"
     (
-        df.observe(obs, F.count(F.lit(1)).alias("n"))
-        .write.option("header", True)
+        df.write.option("header", True)
         .option("nullValue", "NA")
         .option("encoding", "UTF-8")
         .mode("errorifexists")
-        .csv(f"{root}/{version}")
+        .csv(path)
     )
+    written = spark.read.option("header", True).option("multiLine", True).csv(path).count()
     set_current(spark, root, version)
-    return int(obs.get["n"])
+    return written
 
 
 def publish_parquet(df: DataFrame, root: str, version: str | None = None, partition_by: list[str] | None = None) -> str:
