@@ -7,7 +7,8 @@ now and one produced later from the same folder are the same.
 
 A fitted pipeline is kept per process under a key made of the model's name,
 its settings and the size and modification time of every input file; a job
-that needs the same model again reloads it instead of training it twice.
+that needs the same model again reuses the pipeline loaded from its folder
+instead of training it twice.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 from fieldbook.session import work_folder
 
 _SAVED: dict[str, str] = {}
+_LOADED: dict[str, PipelineModel] = {}
 
 
 def input_signature(spark: SparkSession, paths: Sequence[str]) -> str:
@@ -57,7 +59,8 @@ def saved_pipeline(
 ) -> PipelineModel:
     """Fit ``stages`` on ``train()``, save the pipeline, and return it as loaded back.
 
-    The same ``name`` and ``key`` in one process reuse the saved folder.
+    The same ``name`` and ``key`` in one process reuse the saved folder and
+    the pipeline loaded from it; loading a large forest costs seconds.
     """
     full_key = f"{name}|{key}"
     path = _SAVED.get(full_key)
@@ -67,7 +70,9 @@ def saved_pipeline(
         path = f"{work_folder(spark, 'models')}/{name}"
         fitted.write().overwrite().save(path)
         _SAVED[full_key] = path
-    return PipelineModel.load(path)
+    if path not in _LOADED:
+        _LOADED[path] = PipelineModel.load(path)
+    return _LOADED[path]
 
 
 @contextmanager
