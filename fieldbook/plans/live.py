@@ -50,7 +50,9 @@ def play_problem() -> F.Column:
 
 
 def plays_table(root: str, buckets: int = 64) -> BucketedTable:
-    return BucketedTable(f"{root}/current", SCHEMAS["plays"], PLAY_KEYS, buckets)
+    """Current plays keyed by (game_id, play_id), bucketed by game: a delivery
+    of a few games rewrites only those games' buckets."""
+    return BucketedTable(f"{root}/current", SCHEMAS["plays"], ["game_id"], buckets, keys=PLAY_KEYS)
 
 
 def load_plays(delivery: DataFrame, root: str, batch: int | str, buckets: int = 64) -> None:
@@ -94,7 +96,7 @@ def counts_table(root: str, buckets: int = 64) -> BucketedTable:
             ],
         }
     )
-    return BucketedTable(f"{root}/counts", schema, ["pitcher"], buckets)
+    return BucketedTable(f"{root}/counts", schema, ["pitcher"], buckets, keys=["pitcher", "game_date"])
 
 
 def group_counts(pitches: DataFrame) -> DataFrame:

@@ -1,10 +1,13 @@
 """Keyed tables updated in place from deliveries: batch loads and stream micro-batches.
 
-A current table is Parquet partitioned by a hash bucket of its key. An
-upsert reads only the buckets that the delivery touches (partition pruning),
-merges them with the delivery, stages the merged buckets under the session's
-checkpoint folder, and swaps them in with a dynamic partition overwrite, so
-untouched buckets are never rewritten.
+A current table is Parquet partitioned by a hash bucket of (part of) its
+key. An upsert reads only the buckets that the delivery touches (a filter on
+the partition column, so the scan lists no other folder), merges them with
+the delivery, stages the merged buckets under the session's checkpoint
+folder, and swaps them in with a dynamic partition overwrite, so untouched
+buckets are never rewritten. Bucketing by the part of the key a delivery
+shares (the game of a play) keeps a delivery's footprint to the buckets of
+its games instead of every bucket of the table.
 
 Every merge here is idempotent and order-free (keep the rows with the latest
 stamp per key, exact copies once; counts are recomputed from the merged rows,
@@ -46,12 +49,26 @@ def _remove_own_folder(spark: SparkSession, path: str) -> None:
 
 
 class BucketedTable:
-    """A Parquet table at ``root``, partitioned by a hash bucket of ``bucket_keys``."""
+    """A Parquet table at ``root`` keyed by ``keys``, partitioned by a hash bucket of ``bucket_keys``.
 
-    def __init__(self, root: str, schema: StructType, bucket_keys: Sequence[str], buckets: int = 64):
+    ``bucket_keys`` must be a subset of ``keys`` (the default is all of
+    them), so every row of one key always lies in the same bucket.
+    """
+
+    def __init__(
+        self,
+        root: str,
+        schema: StructType,
+        bucket_keys: Sequence[str],
+        buckets: int = 64,
+        keys: Sequence[str] | None = None,
+    ):
         self.root = root
         self.schema = schema
         self.bucket_keys = tuple(bucket_keys)
+        self.keys = tuple(keys) if keys is not None else self.bucket_keys
+        if not set(self.bucket_keys) <= set(self.keys):
+            raise ValueError("bucket keys must be part of the row key")
         self.buckets = buckets
         self.stored_schema = StructType([*schema.fields, StructField(BUCKET, IntegerType())])
 
@@ -62,24 +79,34 @@ class BucketedTable:
         return spark.read.schema(self.stored_schema).parquet(self.root).select(*self.schema.names)
 
     def read_buckets(self, spark: SparkSession, touched: DataFrame) -> DataFrame:
-        """Stored rows of the buckets listed in ``touched`` (one column, ``_bucket``)."""
+        """Stored rows of the buckets listed in ``touched`` (one column, ``_bucket``).
+
+        The bucket ids are brought to the driver (at most ``buckets`` small
+        integers, whatever the data size) and become a filter on the
+        partition column, so only the folders of those buckets are listed
+        and read.
+        """
         if not _exists(spark, self.root):
             return spark.createDataFrame([], self.schema).withColumn(BUCKET, F.lit(None).cast("int"))
+        ids = [r[BUCKET] for r in touched.select(BUCKET).distinct().collect() if r[BUCKET] is not None]
         stored = spark.read.schema(self.stored_schema).parquet(self.root)
-        return stored.join(touched, BUCKET, "left_semi").select(*self.schema.names, BUCKET)
+        return stored.where(F.col(BUCKET).isin(ids)).select(*self.schema.names, BUCKET)
 
     def replace_buckets(self, merged: DataFrame) -> None:
         """Swap in ``merged`` (which carries ``_bucket``) for the buckets it covers.
 
         ``merged`` is first written to a staging folder, because a table cannot
-        be overwritten by a plan that still reads it.
+        be overwritten by a plan that still reads it. The final write is range
+        partitioned on (bucket, key): each task writes one or two buckets'
+        files, and a large bucket is split over several tasks instead of
+        landing whole in one.
         """
         spark = merged.sparkSession
         staging = work_folder(spark, "upsert-staging")
         merged.write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
-        staged = spark.read.parquet(staging)
+        staged = spark.read.schema(self.stored_schema).parquet(staging)
         (
-            staged.repartition(BUCKET)
+            staged.repartitionByRange(BUCKET, *self.keys)
             .write.option("partitionOverwriteMode", "dynamic")
             .mode("overwrite")
             .partitionBy(BUCKET)
