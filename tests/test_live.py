@@ -87,3 +87,27 @@ def test_moved_pitch_leaves_its_old_group(spark, tmp_path):
     live.apply_pitch_batch(second, root, buckets=4)
     got = {(r.pitcher, r.pitches, r.strikeouts) for r in live.counts_table(root, 4).read(spark).collect()}
     assert got == {(10, 1, 0), (11, 1, 1)}
+
+
+def _bucket_files(root):
+    return {p.relative_to(root): p.stat().st_mtime_ns for p in Path(root).glob("_bucket=*/*.parquet")}
+
+
+def test_delivery_of_one_game_rewrites_only_its_bucket(spark, odd_dir, tmp_path):
+    plays = _plays(spark, odd_dir)
+    root = str(tmp_path / "table")
+    live.load_plays(plays, root, "first", buckets=8)
+    table = Path(root) / "current"
+    before = _bucket_files(table)
+    game = plays.where(F.col("game_id").isNotNull()).select("game_id").orderBy("game_id").first()["game_id"]
+    # A made-up correction of every play of one game, delivered later.
+    fix = plays.where(F.col("game_id") == game).withColumn("updated_at", F.col("updated_at") + F.expr("INTERVAL 1 DAY"))
+    live.load_plays(fix, root, "second", buckets=8)
+    after = _bucket_files(table)
+    changed = {p.parts[0] for p in set(before) ^ set(after)}
+    changed |= {p.parts[0] for p in before if p in after and before[p] != after[p]}
+    assert len(changed) == 1
+    assert len({p.parts[0] for p in before}) > 1
+    both = str(tmp_path / "both")
+    live.load_plays(plays.unionByName(fix), both, "all", buckets=8)
+    _same(live.plays_table(root, 8).read(spark), live.plays_table(both, 8).read(spark))
