@@ -93,11 +93,17 @@ def write_clean_pitches(pitches: DataFrame, table_dir: str, quarantine_dir: str)
 
     Both writes replace the folders whole, and the selection of rows is
     deterministic, so running again after a stop yields the same table.
+    The rows are range partitioned on (game_year, pitch_uid) before the
+    write: each task writes files for one or two years, and a season (a
+    third of all pitches when three are loaded) is spread over many tasks
+    instead of one.
     Returns the clean table as read back from ``table_dir``.
     """
     clean, quarantine = clean_regular_season(pitches)
     quarantine.write.mode("overwrite").parquet(quarantine_dir)
-    clean.repartition("game_year").write.mode("overwrite").partitionBy("game_year").parquet(table_dir)
+    clean.repartitionByRange("game_year", "pitch_uid").write.mode("overwrite").partitionBy("game_year").parquet(
+        table_dir
+    )
     spark = pitches.sparkSession
     return spark.read.schema(SCHEMAS["pitch_events"]).parquet(table_dir).select(*PITCH_COLUMNS)
 
