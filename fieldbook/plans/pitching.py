@@ -26,6 +26,7 @@ from fieldbook.functions.codes import (
 )
 from fieldbook.functions.measures import nan_to_null, per_100, ratio, ratio_or_zero
 from fieldbook.functions.names import abbreviated_name, display_name
+from fieldbook.operators.dedup import latest_one
 from fieldbook.operators.stats import (
     box_stats_by,
     describe_by,
@@ -81,11 +82,8 @@ def clean_regular_season(pitches: DataFrame) -> tuple[DataFrame, DataFrame]:
     good = good.withColumns({c: nan_to_null(c) for c in DOUBLE_PITCH_COLUMNS}).withColumn(
         "events", F.coalesce("events", F.lit("pitch_thrown"))
     )
-    pick = Window.partitionBy("pitch_uid").orderBy(
-        F.col("ingested_at").desc_nulls_last(), *[F.col(c).asc_nulls_first() for c in PITCH_COLUMNS]
-    )
-    clean = good.withColumn("_rank", F.row_number().over(pick)).where(F.col("_rank") == 1).drop("_rank")
-    return clean.select(*PITCH_COLUMNS), quarantine
+    clean = latest_one(good.select(*PITCH_COLUMNS), ["pitch_uid"], "ingested_at")
+    return clean, quarantine
 
 
 def write_clean_pitches(pitches: DataFrame, table_dir: str, quarantine_dir: str) -> DataFrame:

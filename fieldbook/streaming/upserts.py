@@ -21,11 +21,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from fieldbook.operators.dedup import latest_rows
+from fieldbook.operators.dedup import latest_one, latest_rows
 from fieldbook.session import work_folder
 
 BUCKET = "_bucket"
@@ -115,14 +115,6 @@ class BucketedTable:
         _remove_own_folder(spark, staging)
 
 
-def latest_one(df: DataFrame, keys: Sequence[str], stamp: str) -> DataFrame:
-    """Exactly one row per key: the latest ``stamp``, ties broken by the smallest whole row."""
-    w = Window.partitionBy(*keys).orderBy(
-        F.col(stamp).desc_nulls_last(), *[F.col(c).asc_nulls_first() for c in df.columns if c not in keys]
-    )
-    return df.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).drop("_n")
-
-
 def upsert_latest(table: BucketedTable, delivery: DataFrame, keys: Sequence[str], stamp: str) -> None:
     """Merge ``delivery`` into ``table``: per key the rows with the latest ``stamp``, copies once."""
     spark = delivery.sparkSession

@@ -58,3 +58,34 @@ def test_helpers(spark):
 def test_tidy_headers(spark):
     df = spark.createDataFrame([(1, 2)], "`_c0` int, `Lead Distance.Gained` int")
     assert tidy_headers(df).columns == ["row_index", "lead_distance_gained"]
+
+
+def test_latest_one_matches_a_sorted_pick(spark):
+    import datetime as dt
+    import random
+
+    from fieldbook.operators.dedup import latest_one
+
+    # Made-up rows: one hot key, null keys, null stamps, tied stamps and null values.
+    rnd = random.Random(7)
+    stamps = [None, dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2), dt.datetime(2023, 12, 31, 23, 59, 59)]
+    rows = []
+    for i in range(400):
+        key = 1 if i % 3 == 0 else rnd.choice([None, 2, 3, 4, 5, 6])
+        rows.append((key, rnd.choice(stamps), rnd.choice([None, "a", "b"]), rnd.choice([None, 1.5, -2.0, 0.0])))
+    df = spark.createDataFrame(rows, "k bigint, ts timestamp_ntz, s string, x double")
+
+    def by_key(r):
+        return (r[0] is not None, r[0] or 0)
+
+    got = sorted((tuple(r) for r in latest_one(df, ["k"], "ts").collect()), key=by_key)
+
+    def order(r):
+        # latest stamp first (nulls last), then the smallest row with nulls first
+        return (r[1] is None, -(r[1] - dt.datetime(1970, 1, 1)).total_seconds() if r[1] else 0,
+                (r[2] is not None, r[2] or ""), (r[3] is not None, r[3] or 0.0))
+
+    want = {}
+    for r in sorted(rows, key=order):
+        want.setdefault(r[0], r)
+    assert got == sorted(want.values(), key=by_key)
