@@ -14,13 +14,19 @@ def latest_rows(df: DataFrame, keys: Sequence[str], stamp: str) -> DataFrame:
 
     A null stamp counts as the earliest, so it survives only when every row of
     the key is null-stamped. Distinct rows that share the latest stamp all stay.
+    Null keys group together.
 
-    The window and the de-duplication both cluster on ``keys``, so Spark
-    shuffles the table once; the distinct reuses that partitioning.
+    No step gathers a key's rows in one task: the latest stamp per key is an
+    aggregation combined map-side, the rows meet it in a join whose hot keys
+    adaptive execution splits over several tasks (or a broadcast when the
+    per-key table is measured small), and the final distinct also combines
+    map-side, so a key delivered millions of times costs a few partial rows.
     """
-    latest = F.max(stamp).over(Window.partitionBy(*keys))
-    kept = df.withColumn("_latest", latest).where(F.col(stamp).eqNullSafe(F.col("_latest"))).drop("_latest")
-    return kept.dropDuplicates()
+    latest = df.groupBy(*keys).agg(F.max(stamp).alias("_latest"))
+    latest = latest.select(*[F.col(k).alias(f"_latest_{k}") for k in keys], "_latest")
+    same_key = [F.col(k).eqNullSafe(F.col(f"_latest_{k}")) for k in keys]
+    kept = df.join(latest, same_key, "inner").where(F.col(stamp).eqNullSafe(F.col("_latest")))
+    return kept.select(*df.columns).dropDuplicates()
 
 
 def keep_unique_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
