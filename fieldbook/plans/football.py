@@ -3,9 +3,10 @@ converted, and each team's form coming into a game.
 
 Every job starts from the *current* plays: deliveries are re-sent and
 corrected, so per (game_id, play_id) only the rows with the latest
-``updated_at`` count, and exact re-deliveries count once. That step shuffles
-the plays once on (game_id, play_id); the fourth-down filters and everything
-after them work on a small slice of the table.
+``updated_at`` count, and exact re-deliveries count once (see
+``latest_rows``: no step gathers one play's deliveries in one task); the
+fourth-down filters and everything after them work on a small slice of the
+table.
 """
 
 from __future__ import annotations
