@@ -122,19 +122,31 @@ def best_round(losses: list[float], patience: int = PATIENCE) -> int:
     return best_i + 1
 
 
-def holdout_calibration(linked: DataFrame, rounds: int = ROUNDS, patience: int = PATIENCE) -> DataFrame:
+def holdout_calibration(
+    linked: DataFrame, rounds: int = ROUNDS, patience: int = PATIENCE, first_budget: int = 50
+) -> DataFrame:
     """Brier score and calibration bins on a stratified 20% holdout, with early stopping.
 
-    The full boosting run is traced on the holdout (log loss after every
-    round); the model is then refitted with the best number of rounds.
+    Boosting is traced on the holdout (log loss after every round) until
+    ``patience`` rounds bring no improvement, or ``rounds`` are reached; the
+    model is then refitted with the best number of rounds. Round m of a
+    boosting run depends only on the seed and m, so a shorter run is the
+    start of a longer one: the trace is grown in doubling budgets (from
+    ``first_budget``) and stops as soon as it shows the stopping point.
     """
     rows = stratified_fold("stole", ["steal_pitch_id"], HOLDOUT_FOLDS, SEED)(training_rows(linked))
     with persisted(rows) as rows:
         train, test = rows.where(F.col("_fold") != 0), rows.where(F.col("_fold") == 0)
-        full = Pipeline(stages=stages(rounds)).fit(train)
-        prepared = PipelineModel(stages=full.stages[:-1]).transform(test)
-        k = best_round(full.stages[-1].evaluateEachIteration(prepared), patience)
-        model = full if k == rounds else Pipeline(stages=stages(k)).fit(train)
+        budget = min(first_budget, rounds)
+        while True:
+            full = Pipeline(stages=stages(budget)).fit(train)
+            prepared = PipelineModel(stages=full.stages[:-1]).transform(test)
+            losses = full.stages[-1].evaluateEachIteration(prepared)
+            k = best_round(losses, patience)
+            if len(losses) - k >= patience or budget >= rounds:
+                break
+            budget = min(rounds, 2 * budget)
+        model = full if k == budget else Pipeline(stages=stages(k)).fit(train)
         scored = score(model, test).select("label", "p_stole", calibration_bin("p_stole").alias("bin"))
         err = (F.col("p_stole") - F.col("label")) ** 2
         bins = scored.groupBy("bin").agg(

@@ -127,3 +127,16 @@ def test_best_round_patience():
     assert best_round([5, 4, 3, 3.5, 3.2, 3.1], patience=2) == 3
     assert best_round([5, 4, 3, 2, 1], patience=2) == 5
     assert best_round([1, 2, 3, 4], patience=2) == 1
+
+
+def test_doubling_trace_equals_one_full_trace(spark, sf001):
+    from fieldbook.plans import steal_model as sm
+    from fieldbook.plans import steals as st
+
+    linked = st.linked_attempts(spark, sf001)
+
+    def table(first_budget):
+        out = sm.holdout_calibration(linked, rounds=40, patience=4, first_budget=first_budget).collect()
+        return sorted(((r.bin or ""), r.n, round(r.mean_pred, 9), round(r.brier, 9), r.best_round) for r in out)
+
+    assert table(3) == table(40)
