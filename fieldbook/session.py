@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -34,16 +35,20 @@ def build_session(app_name: str = "fieldbook", cores: str = "*", shuffle_partiti
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the session has none (a local test run), a fresh folder is created
-    and set, so later calls in the same session reuse it.
+    A session that runs inside one machine (``local[...]``) and names no
+    folder gets a fresh temporary one. On a cluster the executors could not
+    see such a folder, so there a missing setting is an error.
     """
-    root = spark.conf.get(_CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = spark.conf.get(_CHECKPOINT_KEY, None) or context.getCheckpointDir()
     if not root:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", context.master):
+            raise RuntimeError(
+                f"set {_CHECKPOINT_KEY} to a folder that all executors share: this job writes intermediate tables there"
+            )
         root = tempfile.mkdtemp(prefix="fieldbook-ckpt-")
-        spark.conf.set(_CHECKPOINT_KEY, root)
-        spark.sparkContext.setCheckpointDir(root)
-    elif spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
