@@ -46,9 +46,9 @@ from fieldbook.session import work_folder
 
 GRAM = 100
 SHALLOW = 24
-#: Different contexts of one anchor that are sorted in one task; beyond, windows are counted by hash.
-MOST_CONTEXTS = 1000
+#: Different contexts that one task sorts, about. An anchor with more of its own has its windows counted by hash.
 CONTEXTS_PER_TASK = 20_000
+MOST_CONTEXTS = CONTEXTS_PER_TASK
 
 _CHUNK = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
