@@ -23,8 +23,8 @@ from fieldbook.llm.tokens import tokenizer_file
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language cannot be told because they hold no letter."""
-    found = identify(docs.select("*"), train(docs.where(~is_held_out())))
-    return found.where(found["lang_pred"] != UNDETERMINED).select(docs.columns)
+    found = identify(docs, train(docs.where(~is_held_out())), ("_language", "_sure"))
+    return found.where(found["_language"] != UNDETERMINED).select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

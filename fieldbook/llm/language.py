@@ -147,16 +147,20 @@ def train(labelled: DataFrame, most_rows: int = 2400) -> LanguageModel:
     return LanguageModel(features, np.array(table.column("lang").to_pylist(), str))
 
 
-def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """All rows and columns, with lang_pred and score added; whole texts are read."""
-    schema = documents.withColumns({"lang_pred": F.lit(""), "score": F.lit(0.0)}).schema
+def identify(documents: DataFrame, model: LanguageModel, names: tuple[str, str] = ("lang_pred", "score")) -> DataFrame:
+    """All rows and columns, with language and score added under the given names; whole texts are read.
+
+    Columns that already have these names are replaced.
+    """
+    documents = documents.drop(*names)
+    schema = documents.withColumns({names[0]: F.lit(""), names[1]: F.lit(0.0)}).schema
     place = documents.columns.index("text")
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [model.predict(text.as_py()) for text in batch.column(place)]
             added = [pa.array([x for x, _ in found], pa.string()), pa.array([x for _, x in found], pa.float64())]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *added], [*batch.schema.names, "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, *added], [*batch.schema.names, *names])
 
     return documents.mapInArrow(label, schema)
 

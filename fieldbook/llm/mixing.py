@@ -102,9 +102,9 @@ def mix_documents(spark: SparkSession, documents: DataFrame, weight: Column | No
     """The mixed corpus: every row as often as it was drawn, with the columns it came with."""
     documents = stored(spark, documents.withColumn("_key", F.monotonically_increasing_id()), "mix-input")
     sized = documents.select("doc_id", "source", word_count(F.col("text")).alias("size"), "_key")
-    copies = draw_copies(spark, sized, weight, most).where("copies > 0").select("_key", "copies")
-    mixed = documents.join(copies, "_key").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    return mixed.drop("_key", "_copy", "copies")
+    copies = draw_copies(spark, sized, weight, most).where("copies > 0").select("_key", F.col("copies").alias("_copies"))
+    mixed = documents.join(copies, "_key").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+    return mixed.drop("_key", "_copy", "_copies")
 
 
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
