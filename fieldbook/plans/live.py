@@ -62,6 +62,15 @@ def load_plays(delivery: DataFrame, root: str, batch: int | str, buckets: int =
     upsert_latest(plays_table(root, buckets), good, PLAY_KEYS, "updated_at")
 
 
+def table_files(spark: SparkSession, path: str) -> tuple[str, str]:
+    """(folder, file pattern) to stream a Parquet table from, which may be one file or a folder of parts."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.getFileStatus(place).isDirectory():
+        return path, "*.parquet"
+    return place.getParent().toString(), place.getName()
+
+
 def stream_plays(spark: SparkSession, source_dir: str, file_glob: str, root: str, checkpoint: str,
                  files_per_batch: int | None = None, buckets: int = 64):
     """Run the play upsert stream over the Parquet files of ``source_dir`` matching ``file_glob``."""
@@ -112,7 +121,9 @@ def apply_pitch_batch(delivery: DataFrame, root: str, buckets: int = 64) -> None
     """Fold one batch of pitch rows into the per-pitch state and the per-group counts.
 
     A pitch seen again keeps only its latest row; the groups it left or
-    joined are recounted from the per-pitch state, so counts never drift.
+    joined are recounted from the per-pitch state, so counts never drift. The
+    counts are written before the state: a batch that stops anywhere and runs
+    again still finds the groups that its pitches left.
     """
     spark = delivery.sparkSession
     checkpoint_root(spark)
@@ -122,18 +133,27 @@ def apply_pitch_batch(delivery: DataFrame, root: str, buckets: int = 64) -> None
     incoming = incoming.withColumn(BUCKET, bucket_of(["pitch_uid"], buckets))
     stored = state.read_buckets(spark, incoming.select(BUCKET).distinct())
     previous = stored.join(incoming.select("pitch_uid").distinct(), "pitch_uid", "left_semi")
-    # The groups to recount must be fixed before the per-pitch state changes, so
-    # they are written to the shared checkpoint folder (cutting their lineage).
     affected = (
         previous.select("pitcher", "game_date").unionByName(incoming.select("pitcher", "game_date")).distinct()
     ).checkpoint(eager=True)
-    state.replace_buckets(latest_one(stored.unionByName(incoming), ["pitch_uid"], "ingested_at"))
-
-    recounted = group_counts(state.read(spark).join(affected, ["pitcher", "game_date"], "left_semi"))
+    merged = latest_one(stored.unionByName(incoming), ["pitch_uid"], "ingested_at").checkpoint(eager=True)
+    others = state.read(spark).join(merged.select("pitch_uid"), "pitch_uid", "left_anti")
+    pitches = others.unionByName(merged.drop(BUCKET))
+
+    # A group that lost its last pitch stays as a row with 0: a bucket without rows would not be rewritten.
+    recounted = affected.join(
+        group_counts(pitches.join(affected, ["pitcher", "game_date"], "left_semi")), ["pitcher", "game_date"], "left"
+    ).fillna(0, ["pitches", "strikeouts"])
     recounted = recounted.withColumn(BUCKET, bucket_of(["pitcher"], buckets))
     touched = affected.select(bucket_of(["pitcher"], buckets).alias(BUCKET)).distinct()
     kept = counts.read_buckets(spark, touched).join(affected, ["pitcher", "game_date"], "left_anti")
     counts.replace_buckets(kept.unionByName(recounted))
+    state.replace_buckets(merged)
+
+
+def current_counts(spark: SparkSession, root: str, buckets: int = 64) -> DataFrame:
+    """The counts of all groups that have pitches."""
+    return counts_table(root, buckets).read(spark).where("pitches > 0")
 
 
 def stream_pitch_counts(spark: SparkSession, source_dir: str, file_glob: str, root: str, checkpoint: str,
@@ -162,15 +182,15 @@ def plays_merge_current(spark: SparkSession, base_dir: str) -> DataFrame:
 def live_play_upserts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the play deliveries into a current plays table and return its final state."""
     root = work_folder(spark, "plays-live")
-    stream_plays(spark, base_dir, "plays.parquet", root, f"{root}/_checkpoint")
+    stream_plays(spark, *table_files(spark, table_path(base_dir, "plays")), root, f"{root}/_checkpoint")
     return plays_table(root).read(spark).select(*LIVE_PLAY_COLUMNS)
 
 
 def live_pitch_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream pitch rows into per-pitcher, per-day counts and return the final counts table."""
     root = work_folder(spark, "pitch-counts")
-    stream_pitch_counts(spark, base_dir, "pitch_events.parquet", root, f"{root}/_checkpoint")
-    return counts_table(root).read(spark)
+    stream_pitch_counts(spark, *table_files(spark, table_path(base_dir, "pitch_events")), root, f"{root}/_checkpoint")
+    return current_counts(spark, root)
 
 
 # --- reference SQL (DuckDB, over views named after the tables) --------------------------------

@@ -140,11 +140,16 @@ def speed_quantiles(pitches: DataFrame, accuracy: int = 10000) -> DataFrame:
     return out.select("pitcher", "pitch_type", "game_year", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
 
 
-def batters_faced(pitches: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct batters per pitcher and year (HyperLogLog++, mergeable map-side)."""
+def batters_faced(pitches: DataFrame) -> DataFrame:
+    """Distinct batters per pitcher and year.
+
+    Sketches err by more than 5 % on some small groups, so batters are counted
+    in two steps that both combine map-side: first per batter, then per group.
+    """
     rows = pitches.where(F.col("batter").isNotNull())
-    return rows.groupBy("pitcher", "game_year").agg(
-        F.count(F.lit(1)).alias("n_pitches"), F.approx_count_distinct("batter", rsd).alias("batters_approx")
+    each = rows.groupBy("pitcher", "game_year", "batter").agg(F.count(F.lit(1)).alias("n"))
+    return each.groupBy("pitcher", "game_year").agg(
+        F.sum("n").alias("n_pitches"), F.count(F.lit(1)).alias("batters_approx")
     )
 
 

@@ -32,13 +32,19 @@ def new_version_name() -> str:
 
 
 def set_current(spark: SparkSession, root: str, version: str) -> None:
-    """Point ``root`` at ``version`` by overwriting the pointer file."""
-    fs, path = _fs(spark, f"{root}/{POINTER}")
+    """Point ``root`` at ``version``: the new pointer is written beside the old one and renamed over it."""
+    fs, path = _fs(spark, f"{root}/{POINTER}.{version}")
     out = fs.create(path, True)
     try:
         out.write(bytearray(version.encode("utf-8")))
     finally:
         out.close()
+    context, jvm = spark.sparkContext, spark.sparkContext._jvm
+    rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    options = context._gateway.new_array(rename, 1)
+    options[0] = rename.valueOf("OVERWRITE")
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(path.toUri(), context._jsc.hadoopConfiguration())
+    files.rename(fs.makeQualified(path), fs.makeQualified(_fs(spark, f"{root}/{POINTER}")[1]), options)
 
 
 def current_version(spark: SparkSession, root: str) -> str | None:

@@ -1,10 +1,13 @@
+import datetime as dt
 from pathlib import Path
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from fieldbook.plans import live
 from fieldbook.sources.tables import SCHEMAS, table_path
+from fieldbook.streaming.upserts import BucketedTable
 from tests.compare import assert_matches_sql
 
 
@@ -70,7 +73,7 @@ def test_pitch_counts_stream_and_replay(spark, odd_dir, tmp_path):
     live.stream_pitch_counts(spark, src, "*.parquet", root, str(tmp_path / "ckpt"), files_per_batch=1, buckets=8)
     # A replayed micro-batch (as after a failure mid-commit) changes nothing.
     live.apply_pitch_batch(spark.read.parquet(f"{src}/part02.parquet"), root, buckets=8)
-    assert_matches_sql(live.counts_table(root, 8).read(spark), live.LIVE_PITCH_COUNTS_SQL, odd_dir)
+    assert_matches_sql(live.current_counts(spark, root, 8), live.LIVE_PITCH_COUNTS_SQL, odd_dir)
 
 
 def test_moved_pitch_leaves_its_old_group(spark, tmp_path):
@@ -85,7 +88,7 @@ def test_moved_pitch_leaves_its_old_group(spark, tmp_path):
     root = str(tmp_path / "t")
     live.apply_pitch_batch(first, root, buckets=4)
     live.apply_pitch_batch(second, root, buckets=4)
-    got = {(r.pitcher, r.pitches, r.strikeouts) for r in live.counts_table(root, 4).read(spark).collect()}
+    got = {(r.pitcher, r.pitches, r.strikeouts) for r in live.current_counts(spark, root, 4).collect()}
     assert got == {(10, 1, 0), (11, 1, 1)}
 
 
@@ -111,3 +114,46 @@ def test_delivery_of_one_game_rewrites_only_its_bucket(spark, odd_dir, tmp_path)
     both = str(tmp_path / "both")
     live.load_plays(plays.unionByName(fix), both, "all", buckets=8)
     _same(live.plays_table(root, 8).read(spark), live.plays_table(both, 8).read(spark))
+
+
+def _folder_copy(spark, base_dir, target, table):
+    """The same table as a folder of part files, the way Spark writes it."""
+    spark.read.parquet(f"{base_dir}/{table}.parquet").repartition(3).write.parquet(f"{target}/{table}.parquet")
+
+
+def test_stream_jobs_read_folder_tables(spark, sf0001, tmp_path):
+    for table in ("plays", "pitch_events"):
+        _folder_copy(spark, sf0001, tmp_path, table)
+    for job in (live.live_play_upserts, live.live_pitch_counts):
+        whole, parts = job(spark, sf0001), job(spark, str(tmp_path))
+        assert whole.count() > 0 and whole.exceptAll(parts).isEmpty() and parts.exceptAll(whole).isEmpty()
+
+
+def test_pitch_batch_replayed_after_a_stop_between_writes(spark, tmp_path, monkeypatch):
+    """A pitch moves to another pitcher; the job stops after any one of its writes and runs again."""
+    schema = SCHEMAS["pitch_events"]
+
+    def batch(pitcher, hour):
+        row = dict.fromkeys(schema.names) | {
+            "pitch_uid": 1, "pitcher": pitcher, "game_date": dt.date(2024, 5, 1), "ingested_at": dt.datetime(2024, 5, 2, hour)
+        }
+        return spark.createDataFrame([tuple(row[c] for c in schema.names)], schema)
+
+    replace = BucketedTable.replace_buckets
+    for stop_after in (1, 2):
+        root = str(tmp_path / str(stop_after))
+        live.apply_pitch_batch(batch(10, 1), root, buckets=4)
+        writes = []
+
+        def stopping(table, merged):
+            replace(table, merged)
+            writes.append(table.root)
+            if len(writes) == stop_after:
+                raise InterruptedError("stopped for the test")
+
+        monkeypatch.setattr(BucketedTable, "replace_buckets", stopping)
+        with pytest.raises(InterruptedError):
+            live.apply_pitch_batch(batch(11, 2), root, buckets=4)
+        monkeypatch.setattr(BucketedTable, "replace_buckets", replace)
+        live.apply_pitch_batch(batch(11, 2), root, buckets=4)
+        assert [(r.pitcher, r.pitches) for r in live.current_counts(spark, root, 4).collect()] == [(11, 1)]

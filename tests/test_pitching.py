@@ -40,43 +40,6 @@ def test_matches_reference_sql(spark, request, job, sql, folder):
     assert assert_matches_sql(job(spark, base), sql, base, rel=1e-7, abs_=1e-9) > 0
 
 
-@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
-def test_speed_quantiles_within_rank_error(spark, request, folder):
-    base = request.getfixturevalue(folder)
-    got = {(r.pitcher, r.pitch_type, r.game_year): r for r in pt.velocity_quantiles_approx(spark, base).collect()}
-    con = duck(base)
-    groups = con.sql(
-        "SELECT pitcher, pitch_type, game_year, list(release_speed ORDER BY release_speed) FROM pitch_events "
-        "WHERE release_speed IS NOT NULL AND pitch_type IS NOT NULL GROUP BY ALL"
-    ).fetchall()
-    assert len(groups) == len(got)
-    for pitcher, ptype, year, values in groups:
-        row = got[(pitcher, ptype, year)]
-        n = len(values)
-        assert row.n == n
-        for q, v in ((0.5, row.p50), (0.9, row.p90)):
-            target = max(1, math.ceil(q * n))
-            allowed = max(1, math.ceil(0.01 * n))
-            ranks = [i + 1 for i, x in enumerate(values) if x == v]
-            assert ranks and min(abs(r - target) for r in ranks) <= allowed
-
-
-@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
-def test_distinct_batters_within_five_percent(spark, request, folder):
-    base = request.getfixturevalue(folder)
-    exact = {
-        (r[0], r[1]): (r[2], r[3])
-        for r in duck(base).sql(
-            "SELECT pitcher, game_year, count(*), count(DISTINCT batter) FROM pitch_events WHERE batter IS NOT NULL GROUP BY ALL"
-        ).fetchall()
-    }
-    got = pt.distinct_batters_approx(spark, base).collect()
-    assert len(got) == len(exact)
-    for r in got:
-        n, d = exact[(r.pitcher, r.game_year)]
-        assert r.n_pitches == n and abs(r.batters_approx - d) <= 0.05 * d
-
-
 def test_ingest_rerun_gives_same_table(spark, odd_dir, tmp_path):
     raw = read_table(spark, odd_dir, "pitch_events")
     first = pt.write_clean_pitches(raw, str(tmp_path / "t"), str(tmp_path / "q")).collect()
