@@ -55,17 +55,23 @@ _TITLE = "|".join(" ".join(TITLES.values()).split())
 
 #: What is looked for, by kind, as Java patterns.
 PATTERNS = {
-    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
+    "email": r"(?<![A-Za-z0-9._%+\-\p{L}\p{N}])[A-Za-z0-9._%+\-\p{L}\p{N}]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "phone": r"(?<![\d+])\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,3}(?!\d)",
     "secret": r"(?<![0-9A-Za-z])(?=[A-Fa-f]*\d)(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![0-9A-Za-z])",
     "card": r"(?<!\d)(?:4\d{3}|5[1-5]\d{2}|2[2-7]\d{2}|6011|65\d{2})(?:[ -]?\d{4}){3}(?!\d)",
     "address": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
     "name": rf"(?<!\p{{L}})(?:{_TITLE})\.? {_NAME}(?: {_NAME})?",
 }
-ANY = "|".join(PATTERNS.values())
+_INITIALS = "".join(sorted({title[0] for title in _TITLE.split("|")}))
+
+#: All patterns in one. Most characters stand inside a word, where one look back rules out half of the kinds.
+ANY = (
+    rf"(?<![a-z])(?<!\p{{L}})(?:{PATTERNS['email']}|{PATTERNS['secret']}|(?=[{_INITIALS}]){PATTERNS['name']})"
+    rf"|(?=[+\d])(?:{PATTERNS['phone']}|{PATTERNS['card']}|{PATTERNS['address']})"
+)
 
 #: Every match of ``ANY`` holds a match of this, which is much faster to look for.
-HINT = rf"[@\d]|[{''.join(sorted({title[0] for title in _TITLE.split('|')}))}][\p{{L}}-]*+\.? \p{{Lu}}"
+HINT = rf"[@\d]|[{_INITIALS}][\p{{L}}-]*+\.? \p{{Lu}}"
 
 
 def entities(text: Column) -> Column:
@@ -173,22 +179,27 @@ def assign_surrogates(spark: SparkSession, values: DataFrame, key: str) -> DataF
 
 
 def replace_entities(spark: SparkSession, documents: DataFrame, key: str) -> DataFrame:
-    """All rows and columns, with personal data in ``text`` replaced."""
+    """All rows and columns, with personal data in ``text`` replaced.
+
+    Looking for entities is most of the work, so the rows that hold some are written once with what was found.
+    """
     holds = F.coalesce(F.regexp_like("text", F.lit(HINT)) & F.regexp_like("text", F.lit(ANY)), F.lit(False))
-    touched = documents.where(holds)
-    found = touched.select(F.xxhash64("text").alias("_key"), F.explode(entities(F.col("text"))).alias("value")).distinct()
-    found = stored(spark, found, "found-entities")
+    touched = documents.where(holds).select(
+        F.struct("*").alias("row"), F.xxhash64("text").alias("key"), entities(F.col("text")).alias("found")
+    )
+    touched = stored(spark, touched, "found-entities")
+    found = touched.select("key", F.explode("found").alias("value")).distinct()
     values = found.select("value").distinct().withColumn("kind", kind_of(F.col("value"))).where("kind is not null")
     pairs = found.join(assign_surrogates(spark, values, key), "value")
-    by_text = pairs.groupBy("_key").agg(F.map_from_entries(F.collect_list(F.struct("value", "surrogate"))).alias("_new"))
-    touched = touched.withColumn("_key", F.xxhash64("text")).join(by_text, "_key", "left")
-    pieces = F.arrays_zip(F.split("text", ANY, -1).alias("before"), entities(F.col("text")).alias("old"))
+    by_text = pairs.groupBy("key").agg(F.map_from_entries(F.collect_list(F.struct("value", "surrogate"))).alias("new"))
+    pieces = F.arrays_zip(F.split("row.text", ANY, -1).alias("before"), F.col("found").alias("old"))
 
     def renewed(old: Column) -> Column:
-        return F.coalesce(F.try_element_at("_new", old), old, F.lit(""))
+        return F.coalesce(F.try_element_at("new", old), old, F.lit(""))
 
     text = F.array_join(F.transform(pieces, lambda piece: F.concat(piece["before"], renewed(piece["old"]))), "")
-    return touched.withColumn("text", text).select(documents.columns).unionByName(documents.where(~holds))
+    changed = touched.join(by_text, "key", "left").select(F.col("row").withField("text", text).alias("row"))
+    return changed.select("row.*").unionByName(documents.where(~holds))
 
 
 def documents_without_personal_data(spark: SparkSession, base_dir: str, key: str = "example key") -> DataFrame:

@@ -136,6 +136,18 @@ def test_surrogates_are_consistent_and_distinct(spark):
     assert found[0].split(",")[0].split()[-1] == found[1].split(",")[0].split()[-1]
 
 
+def test_surrogates_keep_clashing_columns_and_rows(spark):
+    # Personal data made up for this test; the other columns have names that the operator uses itself.
+    rows = [(1, "to a.b7@x.org", "k1", 5, None), (1, "to a.b7@x.org", "k1", 5, None), (None, "", None, None, None), (2, "a.b7@x.org", "k2", 6, "n")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, key string, row int, found string")
+    found = privacy.replace_entities(spark, table, "k")
+    assert found.columns == table.columns
+    assert sorted(map(str, (tuple(r)[2:] for r in found.collect()))) == sorted(str(r[2:]) for r in rows)
+    mails = {r["text"].removeprefix("to ") for r in found.where("doc_id is not null").collect()}
+    assert len(mails) == 1 and "a.b7@x.org" not in mails
+    assert privacy.replace_entities(spark, table.limit(0), "k").count() == 0
+
+
 def test_web_archive_round_trip(spark):
     # The payload imitates the start of a record on purpose.
     trap = "x WARC/1.1\r\nContent-Length: 5\r\n\r\nhello\r\n\r\n" * 50
