@@ -71,9 +71,9 @@ def nan_to_null(col: Column | str) -> Column:
 
 
 def format_measure(col: Column | str, digits: int, scale: float = 1.0, suffix: str = "") -> Column:
-    """Report text: the value times ``scale``, rounded to ``digits``, then ``suffix`` (null stays null).
+    """Report text: the value times ``scale``, rounded half to even at ``digits``, then ``suffix`` (null stays null).
 
     Shares shown as percentages use ``scale=100, digits=1, suffix='%'``.
     """
-    v = F.round(_c(col).cast("double") * F.lit(scale), digits)
-    return F.concat(F.format_number(v, digits), F.lit(suffix))
+    v = F.bround(_c(col).cast("double") * F.lit(scale), digits)
+    return F.when(v.isNotNull(), F.concat(F.format_string(f"%.{digits}f", v), F.lit(suffix)))

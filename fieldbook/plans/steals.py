@@ -18,6 +18,7 @@ request table dominated by one pitcher is handled by AQE's skew-join split.
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -144,12 +145,10 @@ def link_attempts(
     throws = _counted(keep_unique_keys(throws, TRACK_KEYS), "throws_unique_key", counts)
     leads = _counted(steal_outcome_leads(leads), "leads_sb_cs_measured", counts)
     leads = _counted(keep_unique_keys(leads, TRACK_KEYS), "leads_unique_key", counts)
-    tracks = throws.select(*TRACK_KEYS, "catcher_id", "throw_speed", "exchange").join(
-        lead_measures(leads).select(
-            *TRACK_KEYS, "runner_id", "lead_distance_gained", "pitcher_first_move", "at_pitch_release"
-        ),
-        on=list(TRACK_KEYS),
-        how="inner",
+    lead_columns = ("runner_id", "lead_distance_gained", "pitcher_first_move", "at_pitch_release")
+    same_keys = reduce(Column.__and__, (F.col(f"a.{k}").eqNullSafe(F.col(f"b.{k}")) for k in TRACK_KEYS))
+    tracks = throws.alias("a").join(lead_measures(leads).alias("b"), same_keys).select(
+        *(f"a.{c}" for c in (*TRACK_KEYS, "catcher_id", "throw_speed", "exchange")), *(f"b.{c}" for c in lead_columns)
     )
     tracks = _counted(tracks, "throws_joined_leads", counts)
 
@@ -447,7 +446,7 @@ tr AS (SELECT th1.game_date, th1.catcher_name, th1.pitcher_name, th1.runner_name
               TRY_CAST(ld1.lead_distance_gained AS DOUBLE) AS lead_distance_gained,
               TRY_CAST(ld1.pitcher_first_move AS DOUBLE) AS pitcher_first_move,
               TRY_CAST(ld1.at_pitch_release AS DOUBLE) AS at_pitch_release
-       FROM th1 JOIN ld1 USING ({_KEYS})),
+       FROM th1 JOIN ld1 ON {' AND '.join(f'th1.{k} IS NOT DISTINCT FROM ld1.{k}' for k in TRACK_KEYS)}),
 p AS (SELECT *, split_part(player_name, ',', 1) || ', ' ||
                 substr(trim(substr(player_name, strpos(player_name, ',') + 1)), 1, 1) || '.' AS pitcher_abbr
       FROM steal_pitches),

@@ -9,12 +9,16 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 INDEX_COLUMN = "row_index"
 
+# Windows-1252 is Latin-1 with printable characters at most of the bytes 0x80 to 0x9f.
+WINDOWS_NAMES = ("windows-1252", "cp1252")
+WINDOWS_CHARS = {chr(b): bytes([b]).decode("cp1252") for b in range(0x80, 0xA0) if bytes([b]).decode("cp1252", "ignore")}
+
 
 def tidy_name(name: str) -> str:
     """Lower case, runs of other characters as one underscore: 'Target.Base' -> 'target_base'."""
@@ -31,6 +35,19 @@ def tidy_headers(df: DataFrame) -> DataFrame:
     return df.toDF(*names)
 
 
+def typed(df: DataFrame, schema: StructType | str) -> list[Column]:
+    """Text columns cast to the schema's types; bad text is null, and whole numbers may be written as 1e+05."""
+    target = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    columns = []
+    for field in target.fields:
+        value = df[field.name]
+        if isinstance(field.dataType, IntegralType):
+            number = F.trim(value).try_cast("decimal(38,10)")
+            value = F.when(number == F.floor(number), number)
+        columns.append(value.try_cast(field.dataType).alias(field.name))
+    return columns
+
+
 def read_csv(
     spark: SparkSession,
     path: str | Sequence[str],
@@ -38,25 +55,28 @@ def read_csv(
     encoding: str = "UTF-8",
     null_value: str = "NA",
 ) -> DataFrame:
-    """Read headered CSV: quoted fields, ``null_value`` as null, the given charset.
+    """Read headered CSV: quoted fields, ``null_value`` as null.
+
+    ``encoding`` is Windows-1252 or any charset that Spark's reader knows.
 
     With a ``schema`` (in tidy names) the file's header only names columns and
     types come from the schema; without one every column is text, so nothing
     is guessed from a sample.
     """
+    windows = encoding.lower() in WINDOWS_NAMES
     reader = (
         spark.read.option("header", True)
         .option("nullValue", null_value)
-        .option("encoding", encoding)
+        .option("encoding", "ISO-8859-1" if windows else encoding)
         .option("quote", '"')
         .option("escape", '"')
         .option("mode", "PERMISSIVE")
     )
     raw = tidy_headers(reader.csv(path))
-    if schema is None:
-        return raw
-    target = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return raw.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in target.fields])
+    if windows:
+        latin, real = "".join(WINDOWS_CHARS), "".join(WINDOWS_CHARS.values())
+        raw = raw.withColumns({c: F.translate(c, latin, real) for c in raw.columns})
+    return raw if schema is None else raw.select(*typed(raw, schema))
 
 
 def read_many(
@@ -76,9 +96,8 @@ def read_many(
     df = read_csv(spark, list(paths), None, encoding)
     df = df.select("*", F.col("_metadata.file_path").alias("_path"))
     lookup = F.create_map(*[v for p, k in paths.items() for v in (F.lit(p), F.lit(k))])
-    base = F.regexp_replace(F.col("_path"), r"^file:(//)?", "")
-    keyed = df.withColumn(key_name, F.coalesce(lookup[F.col("_path")], lookup[base])).drop("_path")
-    if schema is None:
-        return keyed
-    target = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return keyed.select(key_name, *[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in target.fields])
+    # The metadata column writes paths as URLs, where a plus sign stands for itself.
+    path = F.url_decode(F.replace(F.col("_path"), F.lit("+"), F.lit("%2B")))
+    base = F.regexp_replace(path, r"^file:(//)?", "")
+    keyed = df.withColumn(key_name, F.coalesce(lookup[path], lookup[base])).drop("_path")
+    return keyed if schema is None else keyed.select(key_name, *typed(keyed, schema))

@@ -35,6 +35,28 @@ def test_read_csv_conventions(spark, tmp_path):
     assert sorted(r["count"] for r in typed.collect() if r["count"] is not None) == [7]
 
 
+def test_whole_numbers_and_windows_text(spark, tmp_path):
+    # Made-up file: ids in scientific notation, a fraction where a count belongs, Windows quotes.
+    path = tmp_path / "box.csv"
+    path.write_bytes("game_id,so,note\n1e+05,3,“Núñez” – 5 €\n 7 ,1.5,x\n".encode("cp1252"))
+    for encoding in ("windows-1252", "CP1252"):
+        rows = read_csv(spark, str(path), "game_id bigint, so int, note string", encoding=encoding).collect()
+        assert [tuple(r) for r in rows] == [(100000, 3, "“Núñez” – 5 €"), (7, None, "x")]
+
+
+def test_read_many_takes_any_file_name(spark, tmp_path):
+    keys = ["Ana Núñez", "a+b", "100%"]
+    for key in keys:
+        (tmp_path / f"{key}.csv").write_text(f"x\n{len(key)}\n")
+    found = read_many(spark, str(tmp_path / "{key}.csv"), keys, "player", "x int").collect()
+    assert {r["player"]: r["x"] for r in found} == {key: len(key) for key in keys}
+
+
+def test_report_text_rounds_half_to_even(spark):
+    df = spark.createDataFrame([(0.5,), (1.5,), (2.5,), (12345.0,), (None,)], "x double")
+    assert [r[0] for r in df.select(format_measure("x", 0)).collect()] == ["0", "2", "2", "12345", None]
+
+
 def test_read_many_tags_each_file(spark, tmp_path):
     for key, n in (("a", 1), ("b", 2)):
         (tmp_path / f"p_{key}.csv").write_text("x,y\n" + "".join(f"{i},{key}\n" for i in range(n)))
