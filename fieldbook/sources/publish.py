@@ -32,8 +32,8 @@ def new_version_name() -> str:
 
 
 def set_current(spark: SparkSession, root: str, version: str) -> None:
-    """Point ``root`` at ``version``: the new pointer is written beside the old one and renamed over it."""
-    fs, path = _fs(spark, f"{root}/{POINTER}.{version}")
+    """Point ``root`` at ``version`` (one line of text): the new pointer is written beside the old one and renamed over it."""
+    fs, path = _fs(spark, f"{root}/{POINTER}.{uuid.uuid4().hex}")
     out = fs.create(path, True)
     try:
         out.write(bytearray(version.encode("utf-8")))

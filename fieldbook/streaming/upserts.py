@@ -1,13 +1,15 @@
 """Keyed tables updated in place from deliveries: batch loads and stream micro-batches.
 
-A current table is Parquet partitioned by a hash bucket of (part of) its
-key. An upsert reads only the buckets that the delivery touches (a filter on
-the partition column, so the scan lists no other folder), merges them with
-the delivery, stages the merged buckets under the session's checkpoint
-folder, and swaps them in with a dynamic partition overwrite, so untouched
-buckets are never rewritten. Bucketing by the part of the key a delivery
-shares (the game of a play) keeps a delivery's footprint to the buckets of
-its games instead of every bucket of the table.
+A current table is Parquet, cut into hash buckets of (part of) its key. An
+upsert reads only the buckets that the delivery touches, merges them with the
+delivery and writes them to a new version folder. Then one small pointer file,
+which says in which version each bucket's current rows are, is replaced by a
+rename. A job that stops anywhere leaves the old rows or the new ones, never
+less; untouched buckets are not rewritten. Replaced versions stay for the
+storage's retention rules. A table has one writer at a time.
+
+Bucketing by the part of the key a delivery shares (the game of a play) keeps a
+delivery's footprint to the buckets of its games instead of every bucket.
 
 Every merge here is idempotent and order-free (keep the rows with the latest
 stamp per key, exact copies once; counts are recomputed from the merged rows,
@@ -19,6 +21,7 @@ when the job stopped is replayed on restart and merges to the same result.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,30 +29,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from fieldbook.operators.dedup import latest_one, latest_rows
-from fieldbook.session import work_folder
+from fieldbook.sources.publish import current_version, new_version_name, set_current
 
-BUCKET = "_bucket"
+BUCKET, VERSION = "_bucket", "_version"
 
 
 def bucket_of(keys: Sequence[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
-
-
-def _remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder that this module created earlier in the same call."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
+def _buckets_in(spark: SparkSession, path: str) -> list[int]:
+    """The buckets that a version folder holds."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
+    names = [file.getPath().getName() for file in files]
+    return [int(name.removeprefix(f"{BUCKET}=")) for name in names if name.startswith(f"{BUCKET}=")]
 
 
 class BucketedTable:
-    """A Parquet table at ``root`` keyed by ``keys``, partitioned by a hash bucket of ``bucket_keys``.
+    """A Parquet table at ``root`` keyed by ``keys``, cut into hash buckets of ``bucket_keys``.
 
     ``bucket_keys`` must be a subset of ``keys`` (the default is all of
     them), so every row of one key always lies in the same bucket.
@@ -72,47 +70,39 @@ class BucketedTable:
         self.buckets = buckets
         self.stored_schema = StructType([*schema.fields, StructField(BUCKET, IntegerType())])
 
+    def _versions(self, spark: SparkSession) -> dict[int, str]:
+        """The version that holds each bucket's current rows."""
+        return {int(bucket): version for bucket, version in json.loads(current_version(spark, self.root) or "{}").items()}
+
+    def _scan(self, spark: SparkSession, versions: dict[int, str]) -> DataFrame:
+        if not versions:
+            return spark.createDataFrame([], self.stored_schema)
+        paths = [f"{self.root}/{VERSION}={version}/{BUCKET}={bucket}" for bucket, version in sorted(versions.items())]
+        found = spark.read.schema(self.stored_schema).option("basePath", self.root).parquet(*paths)
+        return found.select(*self.stored_schema.names)
+
     def read(self, spark: SparkSession) -> DataFrame:
         """The whole table in its declared column order (empty before the first write)."""
-        if not _exists(spark, self.root):
-            return spark.createDataFrame([], self.schema)
-        return spark.read.schema(self.stored_schema).parquet(self.root).select(*self.schema.names)
+        return self._scan(spark, self._versions(spark)).select(*self.schema.names)
 
     def read_buckets(self, spark: SparkSession, touched: DataFrame) -> DataFrame:
         """Stored rows of the buckets listed in ``touched`` (one column, ``_bucket``).
 
         The bucket ids are brought to the driver (at most ``buckets`` small
-        integers, whatever the data size) and become a filter on the
-        partition column, so only the folders of those buckets are listed
-        and read.
+        integers, whatever the data size), so only those folders are read.
         """
-        if not _exists(spark, self.root):
-            return spark.createDataFrame([], self.schema).withColumn(BUCKET, F.lit(None).cast("int"))
-        ids = [r[BUCKET] for r in touched.select(BUCKET).distinct().collect() if r[BUCKET] is not None]
-        stored = spark.read.schema(self.stored_schema).parquet(self.root)
-        return stored.where(F.col(BUCKET).isin(ids)).select(*self.schema.names, BUCKET)
+        ids = {r[BUCKET] for r in touched.select(BUCKET).distinct().collect()}
+        return self._scan(spark, {b: version for b, version in self._versions(spark).items() if b in ids})
 
     def replace_buckets(self, merged: DataFrame) -> None:
-        """Swap in ``merged`` (which carries ``_bucket``) for the buckets it covers.
+        """Make ``merged`` (which carries ``_bucket``) the current rows of the buckets it covers.
 
-        ``merged`` is first written to a staging folder, because a table cannot
-        be overwritten by a plan that still reads it. The final write is range
-        partitioned on (bucket, key): each task writes one or two buckets'
-        files, and a large bucket is split over several tasks instead of
-        landing whole in one.
+        Rebalancing writes few files per bucket and splits a large bucket over several tasks.
         """
-        spark = merged.sparkSession
-        staging = work_folder(spark, "upsert-staging")
-        merged.write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
-        staged = spark.read.schema(self.stored_schema).parquet(staging)
-        (
-            staged.repartitionByRange(BUCKET, *self.keys)
-            .write.option("partitionOverwriteMode", "dynamic")
-            .mode("overwrite")
-            .partitionBy(BUCKET)
-            .parquet(self.root)
-        )
-        _remove_own_folder(spark, staging)
+        spark, version = merged.sparkSession, new_version_name()
+        path = f"{self.root}/{VERSION}={version}"
+        merged.hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(path)
+        set_current(spark, self.root, json.dumps(self._versions(spark) | dict.fromkeys(_buckets_in(spark, path), version)))
 
 
 def upsert_latest(table: BucketedTable, delivery: DataFrame, keys: Sequence[str], stamp: str) -> None:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fieldbook.plans import live
 from fieldbook.sources.tables import SCHEMAS, table_path
+from fieldbook.streaming import upserts
 from fieldbook.streaming.upserts import BucketedTable
 from tests.compare import assert_matches_sql
 
@@ -93,7 +94,7 @@ def test_moved_pitch_leaves_its_old_group(spark, tmp_path):
 
 
 def _bucket_files(root):
-    return {p.relative_to(root): p.stat().st_mtime_ns for p in Path(root).glob("_bucket=*/*.parquet")}
+    return {p.relative_to(root): p.stat().st_mtime_ns for p in Path(root).glob("_version=*/_bucket=*/*.parquet")}
 
 
 def test_delivery_of_one_game_rewrites_only_its_bucket(spark, odd_dir, tmp_path):
@@ -107,15 +108,32 @@ def test_delivery_of_one_game_rewrites_only_its_bucket(spark, odd_dir, tmp_path)
     fix = plays.where(F.col("game_id") == game).withColumn("updated_at", F.col("updated_at") + F.expr("INTERVAL 1 DAY"))
     live.load_plays(fix, root, "second", buckets=8)
     after = _bucket_files(table)
-    changed = {p.parts[0] for p in set(before) ^ set(after)}
-    changed |= {p.parts[0] for p in before if p in after and before[p] != after[p]}
+    changed = {p.parts[1] for p in set(before) ^ set(after)}
+    changed |= {p.parts[1] for p in before if p in after and before[p] != after[p]}
     assert len(changed) == 1
-    assert len({p.parts[0] for p in before}) > 1
+    assert len({p.parts[1] for p in before}) > 1
     both = str(tmp_path / "both")
     live.load_plays(plays.unionByName(fix), both, "all", buckets=8)
     _same(live.plays_table(root, 8).read(spark), live.plays_table(both, 8).read(spark))
 
 
+def test_stop_inside_a_write_keeps_the_stored_rows(spark, odd_dir, tmp_path, monkeypatch):
+    plays, root = _plays(spark, odd_dir), str(tmp_path / "table")
+    live.load_plays(plays, root, "first", buckets=4)
+    whole = live.plays_table(root, 4).read(spark)
+
+    def stopped(*_):
+        raise InterruptedError("stopped for the test")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(upserts, "set_current", stopped)
+        with pytest.raises(InterruptedError):
+            live.load_plays(plays.limit(5), root, "second", buckets=4)
+    _same(live.plays_table(root, 4).read(spark), whole)
+    live.load_plays(plays.limit(5), root, "second", buckets=4)
+    _same(live.plays_table(root, 4).read(spark), whole)
+
+
 def _folder_copy(spark, base_dir, target, table):
     """The same table as a folder of part files, the way Spark writes it."""
     spark.read.parquet(f"{base_dir}/{table}.parquet").repartition(3).write.parquet(f"{target}/{table}.parquet")
