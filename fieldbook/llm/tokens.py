@@ -2,10 +2,10 @@
 
 Encoding a corpus with a byte-pair tokenizer spends most of its time on words
 it has met before. The pre-tokenizers of the tokenizer files used here start a
-new piece wherever white space follows something else, so a text's ids are the
-ids of its parts ``[white space]non-space`` in a row. Each part is encoded
-with the tokenizer once per process while it is remembered; the result equals
-encoding the text in one go.
+new piece wherever white space follows something else and wherever ASCII
+punctuation follows a letter or digit, so a text's ids are the ids of the parts
+between those places in a row. Each part is encoded with the tokenizer once per
+process while it is remembered; the result equals encoding the text in one go.
 """
 
 from __future__ import annotations
@@ -18,15 +18,15 @@ from functools import lru_cache
 
 #: Characters with Unicode's White_Space property, the ones the tokenizers' patterns split at.
 SPACES = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-PARTS = re.compile(f"[{SPACES}]*[^{SPACES}]+|[{SPACES}]+")
+#: A letter that a tokenizer may lower to a letter and a mark, and marks join the punctuation behind them.
+DOTTED_I = "\u0130"
+PUNCTUATION = r"!-/:-@\[-`{-~"
+PARTS = re.compile(rf"[{SPACES}]*(?:[^\W_]++(?<!{DOTTED_I})(?![^{SPACES}{PUNCTUATION}])|[^{SPACES}]+)|[{SPACES}]+")
 
 #: Parts that one process remembers, and the longest part worth remembering.
 MOST_PARTS = 1_000_000
 LONGEST_PART = 48
 
-#: Parts that wait for one call of the tokenizer.
-PARTS_AT_ONCE = 500_000
-
 
 class TextEncoder:
     """Encodes texts with one tokenizer file; ids come as the bytes of unsigned 32-bit integers."""
@@ -42,28 +42,18 @@ class TextEncoder:
 
     def encode_all(self, texts: list[str | None]) -> Iterator[bytes]:
         """Ids of each whole text, without special tokens; null and empty texts have none."""
-        waiting: list[list[str]] = []
-        n_parts = 0
-        for text in texts:
-            waiting.append(PARTS.findall(text or ""))
-            n_parts += len(waiting[-1])
-            if n_parts >= PARTS_AT_ONCE:
-                yield from self._encode(waiting)
-                waiting, n_parts = [], 0
-        yield from self._encode(waiting)
-
-    def _encode(self, texts: list[list[str]]) -> Iterator[bytes]:
         known = self._ids
-        if len(known) > MOST_PARTS:
-            known.clear()
-        new = list({part for parts in texts for part in parts if part not in known})
-        codes = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        known.update((part, array("I", code.ids).tobytes()) for part, code in zip(new, codes))
-        for parts in texts:
-            yield b"".join([known[part] for part in parts])
-        for part in new:
-            if len(part) > LONGEST_PART:
-                del known[part]
+        for text in texts:
+            if len(known) > MOST_PARTS:
+                known.clear()
+            parts = PARTS.findall(text or "")
+            new = list(set(parts).difference(known))
+            codes = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
+            known.update((part, array("I", code.ids).tobytes()) for part, code in zip(new, codes))
+            yield b"".join(map(known.__getitem__, parts))
+            for part in new:
+                if len(part) > LONGEST_PART:
+                    del known[part]
 
 
 @lru_cache(maxsize=4)

@@ -52,6 +52,7 @@ def ids(path: str, text: str | None) -> list[int]:
 def test_parts_encode_like_whole_texts(rows, name):
     path = tokens.tokenizer_file(name)
     odd = ["a  b\n\n c\xa0 d 　e'll don't ", "é ́x ΑΣ Σ", "漢字 かな", "a\x1cb", "<|endoftext|>", "\r\n\r\n ###"]
+    odd += ["İ! xİ, y", "“a”, b≠c", "it's_a1,b2;  'll...", "é, é"]
     texts = [*odd, *(r[1] for r in rows)]
     for text, found in zip(texts, tokens.encoder(path).encode_all(texts), strict=True):
         assert np.frombuffer(found, "<u4").tolist() == ids(path, text)
