@@ -92,6 +92,7 @@ SCHEMAS: dict[str, T.StructType] = {
         "game_id BIGINT, team STRING, opponent STRING, player STRING, ip DOUBLE, ha INT, er INT, "
         "bb INT, hb INT, so INT, bf INT, hr_a INT, go INT, fo INT, season INT"
     ),
+    "box_files": _schema("line_id BIGINT, file_name STRING, line_no INT, line STRING"),
     "scenarios": _schema(
         "scenario_id BIGINT, yardline_100 DOUBLE, ydstogo DOUBLE, goal_to_go INT, "
         "score_differential DOUBLE, half_seconds_remaining DOUBLE, td_prob DOUBLE, "
