@@ -2,36 +2,45 @@
 
 Base statistics come from the words and lines of the whole text. The verdict on
 what passes the base rules is a log-likelihood ratio: word sequences are hashed
-into a fixed number of buckets, one multinomial over the buckets is estimated
-from trusted documents and one from the whole corpus, and a document's score is
-the mean log ratio of its own sequences. Documents with a score of at least
-``LEAST_SCORE`` stay; there is no drawing of lots, so equal texts get equal
-verdicts.
+into buckets, and each bucket's count in trusted documents is compared with what
+the whole corpus lets expect. A bucket with few occurrences says little, so its
+ratio is drawn towards zero by its own count; a clean document with many rare
+words keeps a score near zero. A document's score is the mean log ratio of its
+own sequences. Documents with a score of at least ``LEAST_SCORE`` stay; there is
+no drawing of lots, so equal texts get equal verdicts.
 
 Everything is built-in DataFrame functions. Counting combines within tasks, so
-a frequent word costs one row per task; the ratio table has ``BUCKETS`` entries
-whatever the corpus.
+a frequent word costs one row per task. The buckets grow with the square root of
+the corpus, about as fast as the sequences that occur often enough to tell
+something.
 
 Defined results: a null text has no words, symbols or lines, and fails the base
 rules like any text under 20 words. Repeated rows are judged alike. Without
-trusted documents the ratio is the same for all sequences and everything that
+trusted documents the ratio is zero for all sequences and everything that
 passes the base rules stays. An empty table gives no rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldbook.llm.files import stored
+
 WINDOW = 8
-BUCKETS = 1 << 16
 LEAST_SCORE = -0.2
 
-#: Trusted documents that the target multinomial is estimated from, about; their ids are broadcast.
-TRUSTED_ROWS = 8000
+#: Buckets of the smallest corpus, and buckets for each square root of a byte of text.
+LEAST_BUCKETS = 1 << 16
+BUCKETS_PER_ROOT = 32
 
-#: Sequences that the target multinomial holds in the corpus's own proportions before any are counted.
-PRIOR = 200_000
+#: Occurrences in trusted documents that every bucket is given beside the counted and the expected ones.
+PRIOR = 2.0
+
+#: Trusted ids and buckets up to this number are sent to every task; for more, Spark chooses the join.
+MOST_SENT = 1 << 23
 
 
 def with_codes(documents: DataFrame) -> DataFrame:
@@ -94,28 +103,33 @@ def with_base_statistics(documents: DataFrame) -> DataFrame:
     return with_repeated_words(documents.drop("_lines"))
 
 
-def trusted_ids(labels: DataFrame, most: int = TRUSTED_ROWS) -> DataFrame:
-    """doc_ids of about ``most`` documents labelled good and not toxic, picked by a hash of the id."""
-    good = labels.where("quality = 1 and toxic = 0 and doc_id is not null").select("doc_id").distinct()
-    share = most / max(good.count(), 1)
-    return good.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) / 1_000_003 < share)
+def trusted_ids(labels: DataFrame) -> DataFrame:
+    """doc_ids of all documents labelled good and not toxic."""
+    return labels.where("quality = 1 and toxic = 0 and doc_id is not null").select("doc_id").distinct()
 
 
-def ratio_table(documents: DataFrame, trusted: DataFrame) -> DataFrame:
-    """Log ratio of the trusted to the corpus multinomial for each bucket that occurs.
+def bucket_count(documents: DataFrame) -> int:
+    """A power of two that grows with the square root of the text."""
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(LEAST_BUCKETS, 1 << math.ceil(math.log2(BUCKETS_PER_ROOT * math.sqrt(size) + 1)))
 
-    All documents count. ``trusted`` is a bounded list of ids and is broadcast.
-    """
+
+def sent(table: DataFrame, rows: int) -> DataFrame:
+    """The table, marked for broadcast if it has few enough rows."""
+    return F.broadcast(table) if rows <= MOST_SENT else table
+
+
+def ratio_table(documents: DataFrame, trusted: DataFrame, buckets: int) -> DataFrame:
+    """Log ratio of the counted to the expected trusted occurrences for each bucket that occurs. All documents count."""
     marked = documents.select("doc_id", "text").join(
-        F.broadcast(trusted.withColumn("good", F.lit(1))), "doc_id", "left"
+        sent(trusted.withColumn("good", F.lit(1)), trusted.count()), "doc_id", "left"
     )
     counts = with_codes(marked).select("good", F.explode(F.concat("codes", "pairs")).alias("code"))
-    counts = counts.groupBy(F.col("code").bitwiseAND(BUCKETS - 1).alias("bucket"))
-    counts = counts.agg(F.count("*").alias("n"), F.count("good").alias("n_good"))
-    every = Window.partitionBy()
-    share = F.col("n") / F.sum("n").over(every)
-    ratio = F.log((F.col("n_good") + PRIOR * share) / (F.sum("n_good").over(every) + PRIOR) / share)
-    return counts.select("bucket", ratio.alias("ratio"))
+    counts = counts.groupBy(F.col("code").bitwiseAND(buckets - 1).alias("bucket"))
+    counts = stored(documents.sparkSession, counts.agg(F.count("*").alias("n"), F.count("good").alias("n_good")), "sequence-counts")
+    n, n_good = counts.agg(F.sum("n"), F.sum("n_good")).first()
+    expected = F.col("n") * ((n_good or 0) / (n or 1))
+    return counts.select("bucket", F.log((F.col("n_good") + PRIOR) / (expected + PRIOR)).alias("ratio"))
 
 
 def judge(documents: DataFrame, trusted: DataFrame, least: float = LEAST_SCORE) -> DataFrame:
@@ -125,11 +139,12 @@ def judge(documents: DataFrame, trusted: DataFrame, least: float = LEAST_SCORE)
     shuffled is one row per document.
     """
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    buckets = bucket_count(documents)
     rows = with_base_statistics(with_codes(documents.select("doc_id", "text")))
     rows = rows.select(F.monotonically_increasing_id().alias("_row"), "doc_id", *counts, "codes", "pairs")
     sequences = rows.select("_row", "doc_id", *counts, F.explode_outer(F.concat("codes", "pairs")).alias("code"))
-    looked_up = sequences.withColumn("bucket", F.col("code").bitwiseAND(BUCKETS - 1)).join(
-        F.broadcast(ratio_table(documents, trusted)), "bucket", "left"
+    looked_up = sequences.withColumn("bucket", F.col("code").bitwiseAND(buckets - 1)).join(
+        sent(ratio_table(documents, trusted, buckets), buckets), "bucket", "left"
     )
     judged = looked_up.groupBy("_row").agg(
         *(F.first(x).alias(x) for x in ["doc_id", *counts]), F.coalesce(F.avg("ratio"), F.lit(0.0)).alias("score")

@@ -240,6 +240,20 @@ def test_quality_statistics_match_brute_force(spark, documents, rows):
     assert sorted(map(tuple, found.collect()), key=str) == sorted(((r[0], *base_statistics(r[1])) for r in rows), key=str)
 
 
+def test_quality_tells_junk_from_clean_documents_it_never_saw(spark, sf01):
+    labels = spark.read.parquet(f"{sf01}/labels.parquet")
+    trusted = quality.trusted_ids(labels).where("doc_id % 2 = 0")
+    found = quality.judge(spark.read.parquet(f"{sf01}/documents.parquet"), trusted).where("not base_failed").join(labels, "doc_id")
+    junk, clean = found.where("quality = 0"), found.where("quality = 1 and toxic = 0 and doc_id % 2 = 1")
+    kept = F.avg(F.col("kept").cast("int"))
+    assert junk.agg(kept).first()[0] < 0.02 and clean.agg(kept).first()[0] > 0.99
+
+
+def test_quality_buckets_grow_with_the_corpus(spark):
+    small, large = (spark.range(n).select(F.repeat(F.lit("word "), 20_000).alias("text")) for n in (10, 1000))
+    assert quality.bucket_count(large) >= 4 * quality.bucket_count(small)
+
+
 def test_search_matches_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = [[float(x) for x in v] for v in rng.normal(size=(300, 40))] + [[1.0] * 40] * 8
