@@ -11,6 +11,7 @@ return the columns of the documents they got.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fieldbook.llm.files import stored
 from fieldbook.llm.language import UNDETERMINED, identify, is_held_out, train
@@ -22,8 +23,14 @@ from fieldbook.llm.tokens import tokenizer_file
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told because they hold no letter."""
-    found = identify(docs, train(docs.where(~is_held_out())), ("_language", "_sure"))
+    """Drop documents whose language cannot be told because they hold no letter.
+
+    Without labelled documents to learn from, all documents with a letter stay.
+    """
+    model = train(docs.where(~is_held_out()))
+    if not model.families:
+        return docs.where(F.regexp_like("text", F.lit(r"\p{L}")))
+    found = identify(docs, model, ("_language", "_sure"))
     return found.where(found["_language"] != UNDETERMINED).select(docs.columns)
 
 

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from fieldbook.llm import archive, language, mixing, neardup, nearest, packing, privacy, quality, repeats, tokens, webarchive
 from fieldbook.llm.components import components
 from fieldbook.session import work_folder
@@ -125,6 +126,13 @@ def test_texts_without_letters_have_no_language(spark, documents):
     assert {r["doc_id"] for r in found.collect()} == {6, 7, 8}
 
 
+def test_pipeline_keeps_texts_without_any_labels(spark, documents):
+    unlabelled = documents.withColumn("lang", F.lit(None).cast("string"))
+    found = corpus_pipeline.keep_known_languages(spark, unlabelled, "")
+    assert found.columns == documents.columns
+    assert sorted(map(str, found.collect())) == sorted(map(str, unlabelled.where("doc_id is null or doc_id not in (6, 7, 8)").collect()))
+
+
 def test_surrogates_are_consistent_and_distinct(spark):
     # Personal data made up for this test.
     texts = ["Mr. John Smith, a.b7@x.org and +1 (487) 555-7209", "Mr Smith, a.b8@x.org; 4929348385146306 10.20.30.40", "a.b7@x.org 8066356210390011", None, "x"]
