@@ -1,7 +1,8 @@
 """Replace personal data by surrogates that keep type, format, script and gender.
 
-Found are e-mail addresses, phone numbers, IPv4 addresses, payment cards (right
-issuer digits and checksum), long hexadecimal secrets and names behind a title.
+Found are e-mail addresses, phone numbers (international, and national ones with
+separators), IPv4 addresses, payment cards (right issuer digits, length and
+checksum), long hexadecimal secrets and names behind a title.
 A surrogate is derived from a secret key and the entity, so the same entity gets
 the same surrogate in every document and nobody without the key can go back.
 Digits stay digits, letters stay letters of their script and case, cards keep a
@@ -53,12 +54,29 @@ SURNAME_PARTS = {
 _NAME = r"\p{Lu}\p{Ll}+"
 _TITLE = "|".join(" ".join(TITLES.values()).split())
 
+#: Phone numbers: with a country code and pairs of digits or longer groups; North American; with a leading zero.
+_PHONES = (
+    r"\+\d{1,3}[ .-]?(?:\(0\)[ .-]?)?\d(?:[ .-]\d{2}){4}(?!\d)",
+    r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,3}(?!\d)",
+    r"(?:1[ .-])?(?:\([2-9]\d{2}\)[ .-]?[2-9]\d{2}[ .-]|[2-9]\d{2}[ .-][2-9]\d{2}[.-])\d{4}(?![.-]?\d)",
+    r"(?<!\d[ .-])(?:0[1-9](?:[ .-]\d{2}){4}|(?:\(0\d{2,4}\)|0\d{2,4})[ /-]\d{3,4}[ -]?\d{3,4})(?![ .-]?\d)",
+)
+
+#: Payment cards: 19 digits in a row, 16 in fours, 15 and 14 as 4-6-5 and 4-6-4, and 13.
+_CARDS = (
+    r"(?:4\d|5[06-8]|6\d)\d{17}",
+    r"(?:4\d{3}|5[0-8]\d{2}|2[2-7]\d{2}|6\d{3}|35[2-8]\d|3(?:0[0-5]|[689]\d)\d)(?:[ -]?\d{4}){3}",
+    r"3[47]\d{2}[ -]?\d{6}[ -]?\d{5}",
+    r"3(?:0[0-5]|[689]\d)\d[ -]?\d{6}[ -]?\d{4}",
+    r"4\d{12}",
+)
+
 #: What is looked for, by kind, as Java patterns.
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+\-\p{L}\p{N}])[A-Za-z0-9._%+\-\p{L}\p{N}]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
-    "phone": r"(?<![\d+])\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,3}(?!\d)",
+    "phone": rf"(?<![\d+])(?:{'|'.join(_PHONES)})",
     "secret": r"(?<![0-9A-Za-z])(?=[A-Fa-f]*\d)(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![0-9A-Za-z])",
-    "card": r"(?<!\d)(?:4\d{3}|5[1-5]\d{2}|2[2-7]\d{2}|6011|65\d{2})(?:[ -]?\d{4}){3}(?!\d)",
+    "card": rf"(?<!\d)(?:{'|'.join(_CARDS)})(?!\d)",
     "address": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
     "name": rf"(?<!\p{{L}})(?:{_TITLE})\.? {_NAME}(?: {_NAME})?",
 }
@@ -67,7 +85,7 @@ _INITIALS = "".join(sorted({title[0] for title in _TITLE.split("|")}))
 #: All patterns in one. Most characters stand inside a word, where one look back rules out half of the kinds.
 ANY = (
     rf"(?<![a-z])(?<!\p{{L}})(?:{PATTERNS['email']}|{PATTERNS['secret']}|(?=[{_INITIALS}]){PATTERNS['name']})"
-    rf"|(?=[+\d])(?:{PATTERNS['phone']}|{PATTERNS['card']}|{PATTERNS['address']})"
+    rf"|(?=[+(\d])(?:{PATTERNS['phone']}|{PATTERNS['card']}|{PATTERNS['address']})"
 )
 
 #: Every match of ``ANY`` holds a match of this, which is much faster to look for.
@@ -153,7 +171,7 @@ def with_surrogate(entities: DataFrame, key: str) -> DataFrame:
     secret = F.substr(F.concat(digest, F.sha2(digest, 256)), F.lit(1), F.length(value))
     new = (
         F.when(kind == "email", F.concat(scrambled(F.regexp_extract(value, r"^(.*)\.", 1)), F.regexp_extract(value, r"\.[^.]*$", 0)))
-        .when(kind == "phone", F.concat(F.regexp_extract(value, r"^\+\d", 0), scrambled(F.substr(value, F.lit(3)))))
+        .when(kind == "phone", F.concat(F.regexp_extract(value, r"^(?:\+\d)?", 0), scrambled(F.regexp_replace(value, r"^\+\d", ""))))
         .when(kind == "secret", F.when(value == F.upper(value), F.upper(secret)).otherwise(secret))
         .when(kind == "card", card)
         .when(kind == "address", F.array_join(octets, "."))

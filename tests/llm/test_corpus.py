@@ -145,6 +145,19 @@ def test_surrogates_are_consistent_and_distinct(spark):
     assert found[0].split(",")[0].split()[-1] == found[1].split(",")[0].split()[-1]
 
 
+def test_phone_and_card_formats(spark):
+    # Numbers made up for this test, and card numbers that payment firms publish for tests.
+    private = ["(415) 555-0132", "415-555-0132", "1-415-555-0132", "+33 1 23 45 67 89", "+61 2 9374 4000", "01 23 45 67 89", "020 7946 0958", "(030) 123456"]
+    private += ["378282246310005", "3782 822463 10005", "3530111333300000", "30569309025904", "6011 1111 1111 1117", "4222222222222"]
+    clean = ["2024-01-15", "1,234,567", "978-3-16-148410-0", "200 300 4000", "378282246310006", "8066 0356 2103 9001", "1990-1995", "(2019) 2020-2021", "3.14159265", "01-02-2024"]
+    table = spark.createDataFrame([(i, f"No {x}, or so") for i, x in enumerate(private + clean)], "doc_id long, text string")
+    found = [r["text"] for r in privacy.replace_entities(spark, table, "k").orderBy("doc_id").collect()]
+    shape = [re.sub(r"\d", "0", t) for t in found]
+    assert shape == [re.sub(r"\d", "0", f"No {x}, or so") for x in private + clean]
+    assert [x for x, t in zip(private, found) if x in t] == []
+    assert found[len(private) :] == [f"No {x}, or so" for x in clean]
+
+
 def test_surrogates_keep_clashing_columns_and_rows(spark):
     # Personal data made up for this test; the other columns have names that the operator uses itself.
     rows = [(1, "to a.b7@x.org", "k1", 5, None), (1, "to a.b7@x.org", "k1", 5, None), (None, "", None, None, None), (2, "a.b7@x.org", "k2", 6, "n")]
