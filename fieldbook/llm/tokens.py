@@ -6,6 +6,8 @@ new piece wherever white space follows something else and wherever ASCII
 punctuation follows a letter or digit, so a text's ids are the ids of the parts
 between those places in a row. Each part is encoded with the tokenizer once per
 process while it is remembered; the result equals encoding the text in one go.
+A tokenizer's own special tokens in a text have one id each, as the tokenizer
+reads them by default, so texts are cut at them first.
 """
 
 from __future__ import annotations
@@ -36,17 +38,26 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        special = sorted((t.content for t in self._tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
+        self._special = re.compile(f"({'|'.join(map(re.escape, special)) or '(?!)'})")
         self._ids: dict[str, bytes] = {}
         self.size = self._tokenizer.get_vocab_size()
 
+    def parts(self, text: str) -> list[str]:
+        """The text in pieces that are encoded alone; every second piece between cuts is a special token."""
+        pieces = self._special.split(text)
+        parts = PARTS.findall(pieces[0])
+        for token, piece in zip(pieces[1::2], pieces[2::2]):
+            parts += [token, *PARTS.findall(piece)]
+        return parts
+
     def encode_all(self, texts: list[str | None]) -> Iterator[bytes]:
         """Ids of each whole text, without special tokens; null and empty texts have none."""
         known = self._ids
         for text in texts:
             if len(known) > MOST_PARTS:
                 known.clear()
-            parts = PARTS.findall(text or "")
+            parts = self.parts(text or "")
             new = list(set(parts).difference(known))
             codes = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
             known.update((part, array("I", code.ids).tobytes()) for part, code in zip(new, codes))

@@ -44,15 +44,13 @@ def documents(spark, rows):
 def ids(path: str, text: str | None) -> list[int]:
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    return tokenizer.encode(text or "", add_special_tokens=False).ids
+    return Tokenizer.from_file(path).encode(text or "", add_special_tokens=False).ids
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_parts_encode_like_whole_texts(rows, name):
     path = tokens.tokenizer_file(name)
-    odd = ["a  b\n\n c\xa0 d 　e'll don't ", "é ́x ΑΣ Σ", "漢字 かな", "a\x1cb", "<|endoftext|>", "\r\n\r\n ###"]
+    odd = ["a  b\n\n c\xa0 d 　e'll don't ", "é ́x ΑΣ Σ", "漢字 かな", "a\x1cb", "<|endoftext|>", "hello <|endoftext|> world", "a<|startoftext|><|endoftext|>b <|endoftext", "\r\n\r\n ###"]
     odd += ["İ! xİ, y", "“a”, b≠c", "it's_a1,b2;  'll...", "é, é"]
     texts = [*odd, *(r[1] for r in rows)]
     for text, found in zip(texts, tokens.encoder(path).encode_all(texts), strict=True):
