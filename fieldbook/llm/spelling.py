@@ -127,10 +127,12 @@ class WordIndex:
 def near_words(vocabulary: DataFrame, least_length: int, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """(word, near) for all distinct words one edit apart; no word is shorter than ``least_length``, 2 or more."""
     end = least_length // 2
-    ways = F.explode(F.array(F.struct(F.lit(False).alias("back"), F.substr("word", F.lit(1), F.lit(end)).alias("part")),
-                             F.struct(F.lit(True).alias("back"), F.expr(f"right(word, {end})").alias("part"))))
-    total = vocabulary.agg(F.sum(F.length("word"))).first()[0] or 0
-    rows = vocabulary.select("word", ways.alias("way")).select("word", "way.back", F.pmod(F.xxhash64("way.part"), F.lit(2 * total // block_chars + 1)).alias("part"))
+    left = F.struct(F.lit(False).alias("back"), F.left("word", F.lit(end)).alias("part"))
+    right = F.struct(F.lit(True).alias("back"), F.right("word", F.lit(end)).alias("part"))
+    ways = F.explode(F.array(left, right))
+    parts = 2 * (vocabulary.agg(F.sum(F.length("word"))).first()[0] or 0) // block_chars + 1
+    rows = vocabulary.select("word", ways.alias("way"))
+    rows = rows.select("word", "way.back", F.pmod(F.xxhash64("way.part"), F.lit(parts)).alias("part"))
     sizes = rows.groupBy("back", "part").agg(F.ceil(F.sum(F.length("word")) / block_chars).cast("int").alias("blocks"))
     placed = rows.join(sizes, ["back", "part"]).withColumn("own", F.pmod(F.xxhash64("word"), F.col("blocks")).cast("int"))
     placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
@@ -148,7 +150,9 @@ def near_words(vocabulary: DataFrame, least_length: int, block_chars: int = BLOC
         names = table.column("word")
         return pa.table({"word": names.take(pa.array(one)), "near": names.take(pa.array(other))})
 
-    return placed.groupBy("back", "part", "x", "y").applyInArrow(search, "word string, near string").distinct()
+    # A block is much work for few bytes, so the number of tasks follows the blocks, not Spark's estimate.
+    blocks = placed.repartition(2 * parts, "back", "part", "x", "y").groupBy("back", "part", "x", "y")
+    return blocks.applyInArrow(search, "word string, near string").distinct()
 
 
 def vocabulary(documents: DataFrame, least_length: int, least_count: int) -> DataFrame:
