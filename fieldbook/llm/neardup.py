@@ -65,19 +65,23 @@ def word_codes(text: str | None) -> np.ndarray:
     """A 64-bit code for each word of a text."""
     data = np.frombuffer((text or "").encode("utf-8", "replace").translate(_LOWER), np.uint8)
     found = []
-    start = 0
-    while start < len(data):
+    held, size = np.uint64(0), 0  # code and length so far of a word that the next chunk goes on with
+    for start in range(0, len(data), CHUNK):
         part = data[start : start + CHUNK]
         space = _SPACE[part]
-        if len(part) == CHUNK and not space.all():
-            # A word that the chunk cuts belongs to the next one, unless it fills the chunk.
-            last = CHUNK - int(np.argmax(space[::-1])) if space.any() else CHUNK
-            part, space = part[:last], space[:last]
         edges = np.flatnonzero(np.diff(np.concatenate([[True], space, [True]]).astype(np.int8)))
         begin, end = edges[::2], edges[1::2]
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTES[part] * _POWERS[: len(part)])])
-        found.append(mix((sums[end] - sums[begin]) * _INVERSE[begin]))
-        start += len(part)
+        codes, lengths = (sums[end] - sums[begin]) * _INVERSE[begin], end - begin
+        if size and space[0]:
+            codes, lengths = np.append(held, codes), np.append(size, lengths)
+        elif size:
+            codes[:1] = codes[:1] * np.uint64(pow(_BASE, size, 2**64)) + held
+            lengths[0] += size
+        size = 0
+        if start + CHUNK < len(data) and not space[-1]:
+            held, size, codes = codes[-1], int(lengths[-1]), codes[:-1]
+        found.append(mix(codes))
     return np.concatenate([np.zeros(0, np.uint64), *found])
 
 
