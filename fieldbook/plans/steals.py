@@ -94,8 +94,8 @@ def _counted(df: DataFrame, name: str, steps: dict[str, DataFrame] | None) -> Da
 
 
 def real_throw_rows(throws: DataFrame) -> DataFrame:
-    """Throw records that were tracked (throw_type other than 'Untracked'; unknown kept)."""
-    return throws.where(~F.col("throw_type").eqNullSafe("Untracked"))
+    """Throw records that were tracked: neither 'Untracked' nor without a throw_type."""
+    return throws.where(F.col("throw_type") != "Untracked")
 
 
 def lead_rows(leads: DataFrame) -> DataFrame:
@@ -434,7 +434,7 @@ _FLIGHT = "CASE WHEN release_speed <> 0 THEN (60.5 - release_extension) / (relea
 _KEYS = "game_date, catcher_name, pitcher_name, fielder_name, runner_name, base, result"
 
 STEAL_ATTEMPT_LINKAGE_SQL = f"""
-WITH th AS (SELECT * FROM throw_tracks WHERE throw_type IS DISTINCT FROM 'Untracked'),
+WITH th AS (SELECT * FROM throw_tracks WHERE throw_type <> 'Untracked'),
 th1 AS (SELECT * FROM th QUALIFY count(*) OVER (PARTITION BY {_KEYS}) = 1),
 ld AS (SELECT * REPLACE (CASE WHEN fielder_name = '--' THEN 'No Throw' ELSE fielder_name END AS fielder_name),
               target_base AS base
