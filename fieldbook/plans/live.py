@@ -20,12 +20,12 @@ from fieldbook.sources.tables import SCHEMAS, table_path
 from fieldbook.streaming.upserts import (
     BUCKET,
     BucketedTable,
+    PartitionedTable,
     bucket_of,
     latest_one,
     quarantine,
     run_stream,
     split_valid,
-    upsert_latest,
 )
 
 PLAY_SEASONS = (1999, 2030)
@@ -44,22 +44,28 @@ def play_problem() -> F.Column:
         F.when(F.col("game_id").isNull(), "null game_id")
         .when(F.col("play_id").isNull(), "null play_id")
         .when(season.isNull(), "null season")
+        .when(F.col("week").isNull(), "null week")
         .when(F.col("updated_at").isNull(), "null updated_at")
         .when(~season.between(*PLAY_SEASONS), "season outside 1999-2030")
     )
 
 
-def plays_table(root: str, buckets: int = 64) -> BucketedTable:
-    """Current plays keyed by (game_id, play_id), bucketed by game: a delivery
-    of a few games rewrites only those games' buckets."""
-    return BucketedTable(f"{root}/current", SCHEMAS["plays"], ["game_id"], buckets, keys=PLAY_KEYS)
+def plays_table(root: str) -> PartitionedTable:
+    """Current plays keyed by (game_id, play_id), partitioned by season and week:
+    a correction of one game rewrites that week alone."""
+    return PartitionedTable(f"{root}/current", SCHEMAS["plays"], ("season", "week"))
 
 
-def load_plays(delivery: DataFrame, root: str, batch: int | str, buckets: int = 64) -> None:
+def load_seasons(spark: SparkSession, root: str, first: int, last: int) -> DataFrame:
+    """The current plays of some seasons; folders of other seasons are not read."""
+    return plays_table(root).read(spark).where(F.col("season").between(first, last))
+
+
+def load_plays(delivery: DataFrame, root: str, batch: int | str) -> None:
     """Validate one delivery of plays and upsert it into the current plays table under ``root``."""
     good, bad = split_valid(delivery, play_problem())
     quarantine(bad, f"{root}/quarantine", batch)
-    upsert_latest(plays_table(root, buckets), good, PLAY_KEYS, "updated_at")
+    plays_table(root).upsert_latest(good, PLAY_KEYS, "updated_at")
 
 
 def table_files(spark: SparkSession, path: str) -> tuple[str, str]:
@@ -72,14 +78,14 @@ def table_files(spark: SparkSession, path: str) -> tuple[str, str]:
 
 
 def stream_plays(spark: SparkSession, source_dir: str, file_glob: str, root: str, checkpoint: str,
-                 files_per_batch: int | None = None, buckets: int = 64):
+                 files_per_batch: int | None = None):
     """Run the play upsert stream over the Parquet files of ``source_dir`` matching ``file_glob``."""
     reader = spark.readStream.schema(SCHEMAS["plays"]).option("pathGlobFilter", file_glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return run_stream(
         reader.parquet(source_dir),
-        lambda df, batch_id: load_plays(df, root, batch_id, buckets),
+        lambda df, batch_id: load_plays(df, root, batch_id),
         checkpoint,
     )
 
@@ -198,7 +204,7 @@ def live_pitch_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 PLAYS_MERGE_CURRENT_SQL = """
 SELECT DISTINCT * EXCLUDE (_latest) FROM (
   SELECT *, max(updated_at) OVER (PARTITION BY game_id, play_id) AS _latest FROM plays
-  WHERE game_id IS NOT NULL AND play_id IS NOT NULL AND season IS NOT NULL AND updated_at IS NOT NULL
+  WHERE game_id IS NOT NULL AND play_id IS NOT NULL AND season IS NOT NULL AND week IS NOT NULL AND updated_at IS NOT NULL
     AND season BETWEEN 1999 AND 2030)
 WHERE updated_at = _latest
 """

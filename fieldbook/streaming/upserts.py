@@ -1,16 +1,14 @@
 """Keyed tables updated in place from deliveries: batch loads and stream micro-batches.
 
-A current table is Parquet, cut into hash buckets of (part of) its key. An
-upsert reads only the buckets that the delivery touches, merges them with the
-delivery and writes them to a new version folder. Then one small pointer file,
-which says in which version each bucket's current rows are, is replaced by a
+A current table is Parquet, cut into folders: by columns such as season and
+week, or by hash buckets of (part of) its key. An upsert reads only the folders
+that the delivery touches, merges them with the delivery and writes them to a
+new version folder. Then one small pointer file,
+which says in which version each folder's current rows are, is replaced by a
 rename. A job that stops anywhere leaves the old rows or the new ones, never
-less; untouched buckets are not rewritten. Replaced versions stay for the
+less; untouched folders are not rewritten. Replaced versions stay for the
 storage's retention rules. A table has one writer at a time.
 
-Bucketing by the part of the key a delivery shares (the game of a play) keeps a
-delivery's footprint to the buckets of its games instead of every bucket.
-
 Every merge here is idempotent and order-free (keep the rows with the latest
 stamp per key, exact copies once; counts are recomputed from the merged rows,
 not incremented), so replaying a delivery or a micro-batch after a failure
@@ -105,14 +103,47 @@ class BucketedTable:
         set_current(spark, self.root, json.dumps(self._versions(spark) | dict.fromkeys(_buckets_in(spark, path), version)))
 
 
-def upsert_latest(table: BucketedTable, delivery: DataFrame, keys: Sequence[str], stamp: str) -> None:
-    """Merge ``delivery`` into ``table``: per key the rows with the latest ``stamp``, copies once."""
-    spark = delivery.sparkSession
-    incoming = delivery.select(*table.schema.names).withColumn(BUCKET, bucket_of(table.bucket_keys, table.buckets))
-    touched = incoming.select(BUCKET).distinct()
-    stored = table.read_buckets(spark, touched)
-    merged = latest_rows(stored.unionByName(incoming), [*keys], stamp)
-    table.replace_buckets(merged)
+class PartitionedTable:
+    """A Parquet table at ``root``, cut into folders by columns that a row never changes, as season and week.
+
+    A delivery reads and rewrites only the partitions that it touches, so its
+    footprint follows its own size and not the table's. Readers filter on the
+    partition columns and Spark leaves out the other folders. The columns must
+    depend on the key: rows of one key always share a partition.
+    """
+
+    def __init__(self, root: str, schema: StructType, by: Sequence[str]):
+        self.root, self.schema, self.by = root, schema, tuple(by)
+
+    def _versions(self, spark: SparkSession) -> dict[str, str]:
+        """The version that holds each partition folder's current rows."""
+        return json.loads(current_version(spark, self.root) or "{}")
+
+    def _scan(self, spark: SparkSession, versions: dict[str, str]) -> DataFrame:
+        if not versions:
+            return spark.createDataFrame([], self.schema)
+        paths = [f"{self.root}/{VERSION}={version}/{folder}" for folder, version in sorted(versions.items())]
+        return spark.read.schema(self.schema).option("basePath", self.root).parquet(*paths).select(*self.schema.names)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The whole table in its declared column order (empty before the first write)."""
+        return self._scan(spark, self._versions(spark))
+
+    def upsert_latest(self, delivery: DataFrame, keys: Sequence[str], stamp: str) -> None:
+        """Merge ``delivery``: per key the rows with the latest ``stamp`` stay, copies once.
+
+        The touched partitions are brought to the driver: one short name each.
+        """
+        spark, version = delivery.sparkSession, new_version_name()
+        incoming = delivery.select(*self.schema.names)
+        rows = incoming.select(*self.by).distinct().collect()
+        touched = ["/".join(f"{name}={row[name]}" for name in self.by) for row in rows]
+        versions = self._versions(spark)
+        stored = self._scan(spark, {folder: versions[folder] for folder in touched if folder in versions})
+        merged = latest_rows(stored.unionByName(incoming), [*keys], stamp)
+        merged.hint("rebalance", *self.by).write.partitionBy(*self.by).parquet(f"{self.root}/{VERSION}={version}")
+        if touched:
+            set_current(spark, self.root, json.dumps(versions | dict.fromkeys(touched, version)))
 
 
 def quarantine(bad: DataFrame, root: str, batch: int | str) -> None:

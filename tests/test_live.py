@@ -28,12 +28,12 @@ def test_merge_is_order_free_and_replay_safe(spark, odd_dir, tmp_path):
     plays = _plays(spark, odd_dir).unionByName(bad_rows)
     parts = [plays.where(F.pmod(F.xxhash64("game_id", "play_id", "updated_at"), F.lit(3)) == i) for i in range(3)]
     one = str(tmp_path / "one")
-    live.load_plays(plays, one, "all", buckets=8)
+    live.load_plays(plays, one, "all")
     many = str(tmp_path / "many")
     for batch, i in enumerate([2, 0, 1, 0]):  # the last delivery repeats an earlier one
-        live.load_plays(parts[i], many, batch, buckets=8)
-    _same(live.plays_table(one, 8).read(spark), live.plays_table(many, 8).read(spark))
-    assert_matches_sql(live.plays_table(many, 8).read(spark), live.PLAYS_MERGE_CURRENT_SQL, odd_dir)
+        live.load_plays(parts[i], many, batch)
+    _same(live.plays_table(one).read(spark), live.plays_table(many).read(spark))
+    assert_matches_sql(live.plays_table(many).read(spark), live.PLAYS_MERGE_CURRENT_SQL, odd_dir)
     bad = spark.read.parquet(f"{many}/quarantine")
     assert bad.where("reason IS NULL").count() == 0
     assert bad.select("game_id", "play_id").distinct().count() == 2
@@ -58,11 +58,11 @@ def test_play_stream_restarts_without_loss(spark, odd_dir, tmp_path):
     src.mkdir()
     for i in (1, 2):
         (tmp_path / "staged" / f"part{i:02d}.parquet").rename(src / f"part{i:02d}.parquet")
-    live.stream_plays(spark, str(src), "*.parquet", root, ckpt, files_per_batch=1, buckets=8)
+    live.stream_plays(spark, str(src), "*.parquet", root, ckpt, files_per_batch=1)
     for i in (3, 4):
         (tmp_path / "staged" / f"part{i:02d}.parquet").rename(src / f"part{i:02d}.parquet")
-    live.stream_plays(spark, str(src), "*.parquet", root, ckpt, files_per_batch=1, buckets=8)
-    got = live.plays_table(root, 8).read(spark).select(*live.LIVE_PLAY_COLUMNS)
+    live.stream_plays(spark, str(src), "*.parquet", root, ckpt, files_per_batch=1)
+    got = live.plays_table(root).read(spark).select(*live.LIVE_PLAY_COLUMNS)
     assert_matches_sql(got, live.LIVE_PLAY_UPSERTS_SQL, odd_dir)
 
 
@@ -93,34 +93,34 @@ def test_moved_pitch_leaves_its_old_group(spark, tmp_path):
     assert got == {(10, 1, 0), (11, 1, 1)}
 
 
-def _bucket_files(root):
-    return {p.relative_to(root): p.stat().st_mtime_ns for p in Path(root).glob("_version=*/_bucket=*/*.parquet")}
+def _partition_files(root):
+    return {p.relative_to(root): p.stat().st_mtime_ns for p in Path(root).glob("_version=*/season=*/week=*/*.parquet")}
 
 
-def test_delivery_of_one_game_rewrites_only_its_bucket(spark, odd_dir, tmp_path):
+def test_delivery_of_one_game_rewrites_only_its_week(spark, odd_dir, tmp_path):
     plays = _plays(spark, odd_dir)
     root = str(tmp_path / "table")
-    live.load_plays(plays, root, "first", buckets=8)
+    live.load_plays(plays, root, "first")
     table = Path(root) / "current"
-    before = _bucket_files(table)
+    before = _partition_files(table)
     game = plays.where(F.col("game_id").isNotNull()).select("game_id").orderBy("game_id").first()["game_id"]
     # A made-up correction of every play of one game, delivered later.
     fix = plays.where(F.col("game_id") == game).withColumn("updated_at", F.col("updated_at") + F.expr("INTERVAL 1 DAY"))
-    live.load_plays(fix, root, "second", buckets=8)
-    after = _bucket_files(table)
-    changed = {p.parts[1] for p in set(before) ^ set(after)}
-    changed |= {p.parts[1] for p in before if p in after and before[p] != after[p]}
+    live.load_plays(fix, root, "second")
+    after = _partition_files(table)
+    changed = {p.parts[1:3] for p in set(before) ^ set(after)}
+    changed |= {p.parts[1:3] for p in before if p in after and before[p] != after[p]}
     assert len(changed) == 1
-    assert len({p.parts[1] for p in before}) > 1
+    assert len({p.parts[1:3] for p in before}) > 1
     both = str(tmp_path / "both")
-    live.load_plays(plays.unionByName(fix), both, "all", buckets=8)
-    _same(live.plays_table(root, 8).read(spark), live.plays_table(both, 8).read(spark))
+    live.load_plays(plays.unionByName(fix), both, "all")
+    _same(live.plays_table(root).read(spark), live.plays_table(both).read(spark))
 
 
 def test_stop_inside_a_write_keeps_the_stored_rows(spark, odd_dir, tmp_path, monkeypatch):
     plays, root = _plays(spark, odd_dir), str(tmp_path / "table")
-    live.load_plays(plays, root, "first", buckets=4)
-    whole = live.plays_table(root, 4).read(spark)
+    live.load_plays(plays, root, "first")
+    whole = live.plays_table(root).read(spark)
 
     def stopped(*_):
         raise InterruptedError("stopped for the test")
@@ -128,10 +128,10 @@ def test_stop_inside_a_write_keeps_the_stored_rows(spark, odd_dir, tmp_path, mon
     with monkeypatch.context() as patch:
         patch.setattr(upserts, "set_current", stopped)
         with pytest.raises(InterruptedError):
-            live.load_plays(plays.limit(5), root, "second", buckets=4)
-    _same(live.plays_table(root, 4).read(spark), whole)
-    live.load_plays(plays.limit(5), root, "second", buckets=4)
-    _same(live.plays_table(root, 4).read(spark), whole)
+            live.load_plays(plays.limit(5), root, "second")
+    _same(live.plays_table(root).read(spark), whole)
+    live.load_plays(plays.limit(5), root, "second")
+    _same(live.plays_table(root).read(spark), whole)
 
 
 def _folder_copy(spark, base_dir, target, table):
