@@ -102,6 +102,23 @@ def team_game_form(attempts: DataFrame) -> DataFrame:
     )
 
 
+def strength_before(fourth: DataFrame) -> DataFrame:
+    """Every fourth down with ``matchup_strength`` from the teams' earlier games that season.
+
+    Kicks count too: a team that only kicked in a game still brings its form to
+    it. ``fourth`` holds current fourth downs, the attempts among them. Each
+    window partition is one team-season.
+    """
+    attempt_epa = F.when(F.col("play_type").isin(*ATTEMPT_PLAY_TYPES), F.col("epa"))
+    earlier = Window.partitionBy("season", "team").orderBy("game_id").rowsBetween(Window.unboundedPreceding, -1)
+    for team, form in (("posteam", "offense_form"), ("defteam", "defense_form")):
+        games = fourth.groupBy("season", F.col(team).alias("team"), "game_id").agg(F.avg(attempt_epa).alias("game_epa"))
+        games = games.select("season", "team", "game_id", F.coalesce(F.avg("game_epa").over(earlier), F.lit(0.0)).alias(form))
+        same = (fourth["season"] == games["season"]) & (fourth["game_id"] == games["game_id"])
+        fourth = fourth.join(games, same & fourth[team].eqNullSafe(games["team"])).select(fourth["*"], games[form])
+    return fourth.withColumn("matchup_strength", F.col("offense_form") + F.col("defense_form"))
+
+
 def attach_matchup_strength(attempts: DataFrame) -> DataFrame:
     """Every attempt with its offence's and defence's pre-game form, summed.
 
