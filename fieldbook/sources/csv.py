@@ -35,6 +35,13 @@ def tidy_headers(df: DataFrame) -> DataFrame:
     return df.toDF(*names)
 
 
+def windows_text(df: DataFrame) -> DataFrame:
+    """Text whose Latin-1 bytes are the Windows-1252 bytes of the given text, for writers that only know Latin-1."""
+    latin, real = "".join(WINDOWS_CHARS), "".join(WINDOWS_CHARS.values())
+    texts = [name for name, kind in df.dtypes if kind == "string"]
+    return df.withColumns({c: F.translate(c, real + latin, latin + "?" * len(latin)) for c in texts})
+
+
 def typed(df: DataFrame, schema: StructType | str) -> list[Column]:
     """Text columns cast to the schema's types; bad text is null, and whole numbers may be written as 1e+05."""
     target = StructType.fromDDL(schema) if isinstance(schema, str) else schema

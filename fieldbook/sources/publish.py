@@ -18,6 +18,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fieldbook.sources.csv import WINDOWS_NAMES, windows_text
+
 POINTER = "_CURRENT"
 
 
@@ -67,23 +69,23 @@ def current_path(spark: SparkSession, root: str) -> str | None:
     return f"{root}/{version}" if version else None
 
 
-def publish_csv(df: DataFrame, root: str) -> int:
-    """Write ``df`` as headered UTF-8 CSV ('NA' for null) in a new version of ``root``.
+def publish_csv(df: DataFrame, root: str, encoding: str = "UTF-8") -> int:
+    """Write ``df`` as headered CSV ('NA' for null) in a new version of ``root``.
 
-    Fields holding the separator or a quote are quoted. Returns the number of
-    rows written, counted from the written files.
+    ``encoding`` is Windows-1252 or any charset that Spark's writer knows;
+    characters that the charset lacks become question marks. Fields holding the
+    separator or a quote are quoted, quotes doubled, and blanks kept. Returns the
+    number of rows written, counted from the written files.
     """
     spark = df.sparkSession
     version = new_version_name()
     path = f"{root}/{version}"
-    (
-        df.write.option("header", True)
-        .option("nullValue", "NA")
-        .option("encoding", "UTF-8")
-        .mode("errorifexists")
-        .csv(path)
-    )
-    written = spark.read.option("header", True).option("multiLine", True).csv(path).count()
+    if encoding.lower() in WINDOWS_NAMES:
+        encoding, df = "ISO-8859-1", windows_text(df)
+    options = {"header": True, "nullValue": "NA", "encoding": encoding, "escape": '"'}
+    blanks = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    df.write.options(**options, **blanks).mode("errorifexists").csv(path)
+    written = spark.read.options(**options, multiLine=True).csv(path).count()
     set_current(spark, root, version)
     return written
 
