@@ -52,3 +52,11 @@ def stored(spark: SparkSession, table: DataFrame, name: str) -> DataFrame:
     path = f"{work_folder(spark, name)}/table"
     table.write.parquet(path)
     return spark.read.schema(table.schema).parquet(path)
+
+
+def free_name(table: DataFrame, name: str) -> str:
+    """The name, with underscores before it until no column is called so in any case."""
+    taken = {x.lower() for x in table.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name

@@ -119,17 +119,17 @@ class LanguageModel:
 
 
 def train(labelled: DataFrame, most_rows: int = 2400) -> LanguageModel:
-    """Fit on about ``most_rows`` labelled rows, as many of each language, picked by a hash of the text.
+    """Fit on about ``most_rows`` labelled texts, as many of each language, picked by a hash of the text.
 
     ``labelled`` holds text and lang; rows without a letter or a label are left
-    out. The driver receives these rows' features, 8 KB each, and nothing else.
+    out, and copies of a text count once. The driver receives these rows' features, 8 KB each, and nothing else.
     """
     rows = labelled.where("lang is not null and text is not null").select("text", "lang")
-    counts = {row["lang"]: row["count"] for row in rows.groupBy("lang").count().collect()}
+    counts = dict(rows.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text"))).collect())
     share = F.lit(0.0)
     for language, n in counts.items():
         share = F.when(F.col("lang") == language, F.lit(most_rows / len(counts) / n)).otherwise(share)
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003 < share)
+    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003 < share).distinct()
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fieldbook.llm.files import stored
+from fieldbook.llm.files import free_name, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -100,11 +100,12 @@ def word_count(text: Column) -> Column:
 
 def mix_documents(spark: SparkSession, documents: DataFrame, weight: Column | None = None, most: float = 3.0) -> DataFrame:
     """The mixed corpus: every row as often as it was drawn, with the columns it came with."""
-    documents = stored(spark, documents.withColumn("_key", F.monotonically_increasing_id()), "mix-input")
-    sized = documents.select("doc_id", "source", word_count(F.col("text")).alias("size"), "_key")
-    copies = draw_copies(spark, sized, weight, most).where("copies > 0").select("_key", F.col("copies").alias("_copies"))
-    mixed = documents.join(copies, "_key").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-    return mixed.drop("_key", "_copy", "_copies")
+    key, copies, copy = (free_name(documents, name) for name in ("key", "copies", "copy"))
+    documents = stored(spark, documents.withColumn(key, F.monotonically_increasing_id()), "mix-input")
+    sized = documents.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.col(key).alias("_key"))
+    drawn = draw_copies(spark, sized, weight, most).where("copies > 0").select(F.col("_key").alias(key), F.col("copies").alias(copies))
+    mixed = documents.join(drawn, key).withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(copies))))
+    return mixed.drop(key, copy, copies)
 
 
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldbook.llm.components import components
-from fieldbook.llm.files import stored
+from fieldbook.llm.files import free_name, stored
 
 #: Band values in each of the two collections, and minhashes in a band.
 SIDE, BAND = 9, 2
@@ -243,11 +243,12 @@ def drop_near_duplicates(spark: SparkSession, documents: DataFrame, size: int =
 
     Rows without words stay. Of rows that repeat the kept document's id and set, one stays.
     """
-    documents = stored(spark, documents.withColumn("_row", F.monotonically_increasing_id()), "dedup-input")
-    found = group_near_duplicates(spark, documents.withColumn("doc_id", F.col("_row")), size, percent)
+    row = free_name(documents, "row")
+    documents = stored(spark, documents.withColumn(row, F.monotonically_increasing_id()), "dedup-input")
+    found = group_near_duplicates(spark, documents.select(F.col(row).alias("doc_id"), "text"), size, percent)
     # Components are formed over row numbers here, so repeated and missing ids make no difference.
-    kept = found.where("doc_id = component_id").select(F.col("doc_id").alias("_row"))
-    return documents.join(kept, "_row", "left_semi").drop("_row")
+    kept = found.where("doc_id = component_id").select(F.col("doc_id").alias(row))
+    return documents.join(kept, row, "left_semi").drop(row)
 
 
 def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:

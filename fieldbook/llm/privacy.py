@@ -2,26 +2,35 @@
 
 Found are e-mail addresses, phone numbers (international, and national ones with
 separators), IPv4 addresses, payment cards (right issuer digits, length and
-checksum), long hexadecimal secrets and names behind a title.
+checksum), bank accounts (IBAN with its checksum), US social security numbers,
+long hexadecimal secrets and names behind a title. Once a text has named a
+person behind a title, further mentions by first name, surname or both are
+replaced too.
+
 A surrogate is derived from a secret key and the entity, so the same entity gets
 the same surrogate in every document and nobody without the key can go back.
-Digits stay digits, letters stay letters of their script and case, cards keep a
-valid checksum, and a name keeps its title with a first name of that gender.
+Digits stay digits, letters stay letters of their script and case, and cards and
+bank accounts keep valid checksums. Names are replaced word by word: a surname
+has one surrogate whoever bears it, and a first name one of its title's gender,
+so a person named in full and by surname stays one person.
 
 Distinct entities never share a surrogate, and no surrogate equals an entity of
 the corpus: all distinct entities are checked against each other and against the
-surrogates; those that collide try again until none is left.
+surrogates; those that collide try again. After a few attempts the candidates
+grow longer, so a free one is always found.
 
 Everything is built-in DataFrame functions. Only texts that hold an entity are
 joined with their surrogates; frequent entities and copied texts are ordinary
 join keys on which Spark can split a skewed partition.
 
 Defined results: null and empty texts, and texts without an entity, stay as they
-are. Repeated rows and equal texts change alike. An empty table gives no rows.
+are. Texts of any length are searched whole. Repeated rows and equal texts change
+alike. Other columns stay, whatever their names. An empty table gives no rows.
 """
 
 from __future__ import annotations
 
+import secrets
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,6 +44,7 @@ TITLES = {
     ("f", "latin"): "Mrs Ms Miss Madam Frau Madame Mme Mademoiselle Señora Señorita Doña",
     ("m", "cyrillic"): "Господин г-н",
     ("f", "cyrillic"): "Госпожа г-жа",
+    ("n", "latin"): "Dr Doctor Prof Professor",
 }
 
 #: First names for surrogates, by gender and script.
@@ -51,7 +61,8 @@ SURNAME_PARTS = {
     "cyrillic": "бар вел гор дан кал лан мар нор пел рам сел тал",
 }
 
-_NAME = r"\p{Lu}\p{Ll}+"
+#: A name such as Smith, O'Neil, McKay or Day-Lewis; a genitive s does not belong to it.
+_NAME = r"\p{Lu}(?:(?:['’](?!s(?!\p{L}))|-)?\p{L})++"
 _TITLE = "|".join(" ".join(TITLES.values()).split())
 
 #: Phone numbers: with a country code and pairs of digits or longer groups; North American; with a leading zero.
@@ -77,6 +88,8 @@ PATTERNS = {
     "phone": rf"(?<![\d+])(?:{'|'.join(_PHONES)})",
     "secret": r"(?<![0-9A-Za-z])(?=[A-Fa-f]*\d)(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![0-9A-Za-z])",
     "card": rf"(?<!\d)(?:{'|'.join(_CARDS)})(?!\d)",
+    "account": r"(?<![0-9A-Za-z])[A-Z]{2}\d{2}(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?(?![0-9A-Za-z])",
+    "person": r"(?<![\d-])(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}(?![\d-])",
     "address": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
     "name": rf"(?<!\p{{L}})(?:{_TITLE})\.? {_NAME}(?: {_NAME})?",
 }
@@ -84,8 +97,8 @@ _INITIALS = "".join(sorted({title[0] for title in _TITLE.split("|")}))
 
 #: All patterns in one. Most characters stand inside a word, where one look back rules out half of the kinds.
 ANY = (
-    rf"(?<![a-z])(?<!\p{{L}})(?:{PATTERNS['email']}|{PATTERNS['secret']}|(?=[{_INITIALS}]){PATTERNS['name']})"
-    rf"|(?=[+(\d])(?:{PATTERNS['phone']}|{PATTERNS['card']}|{PATTERNS['address']})"
+    rf"(?<![a-z])(?<!\p{{L}})(?:{PATTERNS['email']}|{PATTERNS['secret']}|{PATTERNS['account']}|(?=[{_INITIALS}]){PATTERNS['name']})"
+    rf"|(?=[+(\d])(?:{PATTERNS['person']}|{PATTERNS['phone']}|{PATTERNS['card']}|{PATTERNS['address']})"
 )
 
 #: Every match of ``ANY`` holds a match of this, which is much faster to look for.
@@ -97,40 +110,56 @@ def entities(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(ANY), F.lit(0))
 
 
+def account_rest(value: Column) -> Column:
+    """What the digits of a bank account number leave modulo 97; 1 if its checksum is right."""
+    plain = F.replace(value, F.lit(" "), F.lit(""))
+    digits = F.concat(F.substr(plain, F.lit(5)), F.substr(plain, F.lit(1), F.lit(4)))
+
+    def add(total: Column, char: Column) -> Column:
+        number = F.conv(char, 36, 10).cast("int")
+        return (total * F.when(number > 9, 100).otherwise(10) + number) % 97
+
+    return F.aggregate(F.split(digits, ""), F.lit(0), add)
+
+
 def kind_of(value: Column) -> Column:
-    """The entity's kind; null for digits that only look like a card."""
+    """The entity's kind; null for digits that only look like a card or an account."""
     kind = F.lit(None).cast("string")
     for name, pattern in reversed(PATTERNS.items()):
         matches = F.regexp_like(value, F.lit(f"^(?:{pattern})$"))
         if name == "card":
             matches &= F.call_function("luhn_check", F.regexp_replace(value, r"\D", ""))
+        if name == "account":
+            matches = F.when(matches, account_rest(value) == 1)
         kind = F.when(matches, F.lit(name)).otherwise(kind)
     return kind
 
 
+def name_words(name: Column) -> Column:
+    """The words of a name behind its title, each as its role (m, f, n or last), a blank and the word."""
+    parts = F.split(name, " ")
+    gender = F.lit("n")
+    for (own, _), titles in TITLES.items():
+        gender = F.when(F.regexp_replace(parts[0], r"\.$", "").isin(titles.split()), F.lit(own)).otherwise(gender)
+    last = F.concat(F.lit("last "), F.element_at(parts, -1))
+    return F.when(F.size(parts) == 3, F.array(F.concat_ws(" ", gender, parts[1]), last)).otherwise(F.array(last))
+
+
 def with_surrogate(entities: DataFrame, key: str) -> DataFrame:
     """Add a candidate for each entity (kind, value, attempt); another attempt gives another candidate."""
+    kind, value, attempt, digest = (F.col(x) for x in ("kind", "value", "attempt", "_digest"))
+    entities = entities.withColumn("_digest", F.sha2(F.concat_ws("|", F.lit(key), kind, value, attempt.cast("string")), 256))
+    extra = F.greatest(attempt - 5, F.lit(0))  # characters that the candidate is longer than the entity
 
-    def keyed(*parts: Column) -> Column:
-        return F.sha2(F.concat_ws("|", F.lit(key), *parts), 256)
-
-    kind, value, attempt, digest, own = (F.col(x) for x in ("kind", "value", "attempt", "_digest", "_own"))
-    parts = F.split(value, " ")
-    # A surname alone decides its surrogate, so a person named in full and by surname stays one.
-    surname_attempt = F.when(F.size(parts) == 2, attempt).otherwise(F.floor(attempt / 8))
-    entities = entities.withColumns(
-        {
-            "_digest": keyed(kind, value, attempt.cast("string")),
-            "_own": keyed(F.element_at(parts, -1), surname_attempt.cast("string")),
-        }
-    )
-
-    def draw(source: Column, at: Column | int, below: int) -> Column:
+    def draw(at: Column | int, below: int) -> Column:
         start = (F.lit(at) if isinstance(at, int) else at) * 3 % 58 + 1
-        return (F.conv(F.substr(source, start, F.lit(6)), 16, 10).cast("long") % below).cast("int")
+        return (F.conv(F.substr(digest, start, F.lit(6)), 16, 10).cast("long") % below).cast("int")
 
     def letters(first: str, last: str, at: Column) -> Column:
-        return F.substr(F.lit("".join(map(chr, range(ord(first), ord(last) + 1)))), draw(digest, at, ord(last) - ord(first) + 1) + 1, F.lit(1))
+        return F.substr(F.lit("".join(map(chr, range(ord(first), ord(last) + 1)))), draw(at, ord(last) - ord(first) + 1) + 1, F.lit(1))
+
+    def more(alphabet: str) -> Column:
+        return F.substr(F.translate(F.reverse(digest), "0123456789abcdef", alphabet), F.lit(1), extra)
 
     def scrambled(text: Column) -> Column:
         """Every letter and digit replaced by another of its sort."""
@@ -143,9 +172,9 @@ def with_surrogate(entities: DataFrame, key: str) -> DataFrame:
 
         return F.array_join(F.transform(F.split(text, ""), other), "")
 
-    def picked(words: str, source: Column, at: int) -> Column:
+    def picked(words: str, at: int) -> Column:
         options = words.split()
-        return F.get(F.array(*map(F.lit, options)), draw(source, at, len(options)))
+        return F.get(F.array(*map(F.lit, options)), draw(at, len(options)))
 
     body = scrambled(F.regexp_replace(value, r"\d$", ""))
     card = F.concat(F.substr(value, F.lit(1), F.lit(1)), F.substr(body, F.lit(2)))
@@ -155,45 +184,57 @@ def with_surrogate(entities: DataFrame, key: str) -> DataFrame:
             lambda d: F.when(F.call_function("luhn_check", F.regexp_replace(F.concat(card, d), r"\D", "")), F.concat(card, d)),
         )
     )
+    country, account = F.substr(value, F.lit(1), F.lit(2)), scrambled(F.substr(value, F.lit(5)))
+    check = F.lpad((98 - account_rest(F.concat(country, F.lit("00"), account))).cast("string"), 2, "0")
     octets = F.transform(
         F.split(value, r"\."),
-        lambda x, i: F.when(attempt > 7, draw(digest, i, 254) + 1)
-        .when(F.length(x) == 1, draw(digest, i, 9) + 1)
-        .when(F.length(x) == 2, draw(digest, i, 90) + 10)
-        .otherwise(draw(digest, i, 155) + 100)
+        lambda x, i: F.when(attempt > 7, draw(i, 254) + 1)
+        .when(F.length(x) == 1, draw(i, 9) + 1)
+        .when(F.length(x) == 2, draw(i, 90) + 10)
+        .otherwise(draw(i, 155) + 100)
         .cast("string"),
     )
     name = F.lit(None).cast("string")
-    for (gender, script), titles in TITLES.items():
-        last = F.initcap(F.concat(*(picked(SURNAME_PARTS[script], own, at) for at in range(1, 5))))
-        first = F.when(F.size(parts) > 2, picked(FIRST_NAMES[gender, script], digest, 0))
-        name = F.when(F.regexp_replace(parts[0], r"\.", "").isin(titles.split()), F.concat_ws(" ", parts[0], first, last)).otherwise(name)
+    for script, endings, vowels in (("latin", ("o", "a"), "aeiouaeioulnrsmt"), ("cyrillic", ("", "а"), "аеиоуаеиоулнрсмт")):
+        made = F.concat(*(picked(SURNAME_PARTS[script], at) for at in range(1, 5)), more(vowels))
+        short = F.concat(*(picked(SURNAME_PARTS[script], at) for at in range(1, 3)), more(vowels))
+        word = F.when(kind == "last", F.initcap(made))
+        for gender, ending in zip("mf", endings):
+            own = kind == gender if gender == "f" else kind.isin("m", "n")
+            word = word.when(own & (attempt == 0), picked(FIRST_NAMES[gender, script], 0)).when(own, F.initcap(F.concat(short, F.lit(ending))))
+        is_cyrillic = F.regexp_like(value, F.lit(r"^\p{IsCyrillic}"))
+        name = F.when(is_cyrillic if script == "cyrillic" else ~is_cyrillic, word).otherwise(name)
     secret = F.substr(F.concat(digest, F.sha2(digest, 256)), F.lit(1), F.length(value))
+    email = F.concat(more("abcdefghijklmnop"), scrambled(F.regexp_extract(value, r"^(.*)\.", 1)), F.regexp_extract(value, r"\.[^.]*$", 0))
+    phone = F.concat(F.regexp_extract(value, r"^(?:\+\d)?", 0), scrambled(F.regexp_replace(value, r"^\+\d", "")), more("0123456789012345"))
+    person = F.concat(draw(0, 565) + 101, F.lit("-"), draw(1, 89) + 10, F.lit("-"), draw(2, 8999) + 1000, more("0123456789012345"))
     new = (
-        F.when(kind == "email", F.concat(scrambled(F.regexp_extract(value, r"^(.*)\.", 1)), F.regexp_extract(value, r"\.[^.]*$", 0)))
-        .when(kind == "phone", F.concat(F.regexp_extract(value, r"^(?:\+\d)?", 0), scrambled(F.regexp_replace(value, r"^\+\d", ""))))
+        F.when(kind == "email", email)
+        .when(kind == "phone", phone)
         .when(kind == "secret", F.when(value == F.upper(value), F.upper(secret)).otherwise(secret))
         .when(kind == "card", card)
+        .when(kind == "account", F.concat(country, check, account))
+        .when(kind == "person", person)
         .when(kind == "address", F.array_join(octets, "."))
         .otherwise(name)
     )
-    return entities.withColumn("surrogate", new).drop("_digest", "_own")
+    return entities.withColumn("surrogate", new).drop("_digest")
 
 
-def assign_surrogates(spark: SparkSession, values: DataFrame, key: str) -> DataFrame:
-    """One distinct surrogate per distinct entity (kind, value), none of them an entity itself."""
-    values = stored(spark, values, "entities")
-    waiting, rounds = values.withColumn("attempt", F.lit(0)), []
-    real = values.select(F.col("value").alias("surrogate"))
+def assign_surrogates(spark: SparkSession, entities: DataFrame, key: str) -> DataFrame:
+    """(entity, surrogate): one distinct surrogate per distinct entity (entity, kind, value), none of them an entity's value."""
+    entities = stored(spark, entities, "entities")
+    waiting, rounds = entities.withColumn("attempt", F.lit(0)), []
+    real = entities.select(F.col("value").alias("surrogate"))
     while True:
         tried = with_surrogate(waiting, key)
         free = reduce(lambda t, taken: t.join(taken.select("surrogate"), "surrogate", "left_anti"), [real, *rounds], tried)
-        won = free.groupBy("surrogate").agg(F.min("value").alias("value"))
-        tried = stored(spark, waiting.join(won, "value", "left"), "surrogates")
+        won = free.groupBy("surrogate").agg(F.min("entity").alias("entity"))
+        tried = stored(spark, waiting.join(won, "entity", "left"), "surrogates")
         rounds.append(tried.where("surrogate is not null"))
-        waiting = tried.where("surrogate is null").select("value", "kind", (F.col("attempt") + 1).alias("attempt"))
+        waiting = tried.where("surrogate is null").select("entity", "kind", "value", (F.col("attempt") + 1).alias("attempt"))
         if waiting.isEmpty():
-            return reduce(DataFrame.unionByName, rounds).select("value", "surrogate")
+            return reduce(DataFrame.unionByName, rounds).select("entity", "surrogate")
 
 
 def replace_entities(spark: SparkSession, documents: DataFrame, key: str) -> DataFrame:
@@ -207,19 +248,46 @@ def replace_entities(spark: SparkSession, documents: DataFrame, key: str) -> Dat
     )
     touched = stored(spark, touched, "found-entities")
     found = touched.select("key", F.explode("found").alias("value")).distinct()
-    values = found.select("value").distinct().withColumn("kind", kind_of(F.col("value"))).where("kind is not null")
-    pairs = found.join(assign_surrogates(spark, values, key), "value")
-    by_text = pairs.groupBy("key").agg(F.map_from_entries(F.collect_list(F.struct("value", "surrogate"))).alias("new"))
+    kinds = found.select("value").distinct().withColumn("kind", kind_of(F.col("value"))).where("kind is not null")
+    own = F.array(F.col("value"))
+    kinds = kinds.withColumn("entity", F.explode(F.when(F.col("kind") == "name", name_words(F.col("value"))).otherwise(own)))
+    is_name, word = F.col("kind") == "name", F.split("entity", " ")
+    distinct = kinds.select(
+        "entity", F.when(is_name, word[0]).otherwise(F.col("kind")).alias("kind"), F.when(is_name, word[1]).otherwise(F.col("entity")).alias("value")
+    ).distinct()
+    pairs = found.join(kinds.select("value", "entity", is_name.alias("named")), "value").join(assign_surrogates(spark, distinct, key), "entity")
+    by_text = pairs.select("key", "entity", "surrogate", "named").distinct().groupBy("key").agg(
+        F.map_from_entries(F.collect_list(F.struct("entity", "surrogate"))).alias("new"),
+        F.sort_array(F.collect_set(F.when(F.col("named"), F.struct(F.split("entity", " ")[1].alias("word"), "surrogate")))).alias("names"),
+    )
     pieces = F.arrays_zip(F.split("row.text", ANY, -1).alias("before"), F.col("found").alias("old"))
 
     def renewed(old: Column) -> Column:
-        return F.coalesce(F.try_element_at("new", old), old, F.lit(""))
+        """The found text with its surrogate; a name keeps its title."""
+        words = F.transform(name_words(old), lambda x: F.try_element_at("new", x))
+        named = F.concat_ws(" ", F.split(old, " ")[0], F.array_join(words, " "))
+        return F.coalesce(F.try_element_at("new", old), F.when(F.try_element_at("new", name_words(old)[0]).isNotNull(), named), old, F.lit(""))
+
+    def mentions_renewed(text: Column) -> Column:
+        """Text between the entities, with the words of names that the same document holds replaced."""
+        def one(text: Column, name: Column) -> Column:
+            return F.regexp_replace(text, F.concat(F.lit(r"(?<!\p{L})"), name["word"], F.lit(r"(?!\p{L})")), name["surrogate"])
+
+        return F.when(F.size("names") > 0, F.aggregate("names", text, one)).otherwise(text)
 
-    text = F.array_join(F.transform(pieces, lambda piece: F.concat(piece["before"], renewed(piece["old"]))), "")
+    text = F.array_join(F.transform(pieces, lambda piece: F.concat(mentions_renewed(piece["before"]), renewed(piece["old"]))), "")
     changed = touched.join(by_text, "key", "left").select(F.col("row").withField("text", text).alias("row"))
     return changed.select("row.*").unionByName(documents.where(~holds))
 
 
-def documents_without_personal_data(spark: SparkSession, base_dir: str, key: str = "example key") -> DataFrame:
-    """All documents with surrogates in place of personal data; give a secret key of your own."""
-    return replace_entities(spark, spark.read.parquet(f"{base_dir}/documents.parquet"), key)
+def surrogate_key(spark: SparkSession) -> str:
+    """The secret key in the setting ``spark.fieldbook.surrogateKey``; without one, a new key that nobody knows.
+
+    Set it to give the same entities the same surrogates in several runs.
+    """
+    return spark.conf.get("spark.fieldbook.surrogateKey", None) or secrets.token_hex(32)
+
+
+def documents_without_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents with surrogates in place of personal data."""
+    return replace_entities(spark, spark.read.parquet(f"{base_dir}/documents.parquet"), surrogate_key(spark))

@@ -6,6 +6,7 @@ import hashlib
 import random
 import re
 import zlib
+from itertools import product
 
 import numpy as np
 import pytest
@@ -106,6 +107,18 @@ def test_mix_meets_targets(spark):
     assert targets.sum() == pytest.approx(found["size"].sum())
 
 
+def test_mixed_and_distinct_rows_keep_clashing_columns(spark, documents):
+    clashing = documents.withColumns({name: F.lit(1) for name in ("_key", "key", "Copies", "copy", "row", "_row", "_language", "Sure")})
+    for found in (mixing.mix_documents(spark, clashing), neardup.drop_near_duplicates(spark, clashing), corpus_pipeline.keep_known_languages(spark, clashing, "")):
+        assert found.columns == clashing.columns and not found.isEmpty()
+
+
+def test_copies_of_a_text_are_learned_once(spark):
+    rows = [(f"some text {i}", "en") for i in range(50)] * 2 + [("ein anderer text", "de")] * 5000
+    model = language.train(spark.createDataFrame(rows, "text string, lang string"), most_rows=100)
+    assert model.predict("some other text")[0] == "en" and model.predict("ein text")[0] == "de"
+
+
 def test_mixed_rows_keep_their_columns(spark, documents):
     mixed = mixing.mix_documents(spark, documents)
     assert mixed.columns == documents.columns and mixed.count() > 0
@@ -156,6 +169,47 @@ def test_phone_and_card_formats(spark):
     assert found[len(private) :] == [f"No {x}, or so" for x in clean]
 
 
+def replaced(spark, texts: list[str]) -> list[str]:
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r["text"] for r in privacy.replace_entities(spark, table, "k").orderBy("doc_id").collect()]
+
+
+def test_surrogates_are_found_where_few_are_possible(spark):
+    # Made-up addresses without a letter or digit, and all of one short form.
+    mails = ["-@-.com", *(f"{a}@{b}.com" for a in "abcdefghijklmnopqrstuvwxyz" for b in "abcdefghijklmnopqrstuvwxyz")]
+    found = replaced(spark, mails)
+    assert len(set(found)) == len(mails) and not set(found) & set(mails)
+    assert all(re.fullmatch(r"[^@ ]+@[^@ ]+\.com", x) for x in found)
+
+
+def test_later_mentions_of_a_person_are_replaced(spark):
+    # Made-up people.
+    texts = ["Mr John Smith called. Smith said John Smith was late, and Smithson too.", "Dr Smith's car", "Mrs. Ann O'Neil-Day: O'Neil-Day!", "Smith and Ann are plain words here"]
+    found = replaced(spark, texts)
+    first, last = re.match(r"Mr (\S+) (\S+) called", found[0]).groups()
+    assert found[0] == f"Mr {first} {last} called. {last} said {first} {last} was late, and Smithson too." and last != "Smith"
+    assert found[1] == f"Dr {last}'s car" and found[3] == texts[3]
+    assert re.fullmatch(r"Mrs\. \w+ (\w+): \1!", found[2])
+
+
+def test_more_people_than_short_surnames_stay_distinct(spark):
+    # Made-up surnames: more than a script has four-part surrogates for.
+    names = ["".join(x) for x in product("БВГДЖЗКЛМН", "аеиоу", "бвгджзклмн", "аеиоу", "бвгджзклмн")]
+    found = replaced(spark, [f"Господин {x}" for x in names])
+    assert len(set(found)) == len(names) == 25_000 and not {x.split()[1] for x in found} & set(names)
+
+
+def test_account_and_person_numbers(spark):
+    # Example numbers that banks publish, and made-up ones; the last three are no such numbers.
+    texts = ["DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "SSN 123-45-6789", "DE88 3704 0044 0532 0130 00", "000-12-3456", "1123-45-6789"]
+    found = replaced(spark, texts)
+    assert found[3:] == texts[3:] and not set(found[:3]) & set(texts)
+    for new, old in zip(found[:2], texts):
+        plain = new.replace(" ", "")
+        assert int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
+        assert re.sub(r"\d", "0", new)[:4] == re.sub(r"\d", "0", old)[:4] and len(new) == len(old)
+
+
 def test_surrogates_keep_clashing_columns_and_rows(spark):
     # Personal data made up for this test; the other columns have names that the operator uses itself.
     rows = [(1, "to a.b7@x.org", "k1", 5, None), (1, "to a.b7@x.org", "k1", 5, None), (None, "", None, None, None), (2, "a.b7@x.org", "k2", 6, "n")]
