@@ -13,12 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldbook.llm.files import stored
+from fieldbook.llm.files import free_name, stored
 from fieldbook.llm.language import UNDETERMINED, identify, is_held_out, train
 from fieldbook.llm.mixing import mix_documents
 from fieldbook.llm.neardup import drop_near_duplicates
 from fieldbook.llm.packing import pack_documents
-from fieldbook.llm.privacy import replace_entities
+from fieldbook.llm.privacy import replace_entities, surrogate_key
 from fieldbook.llm.tokens import tokenizer_file
 
 
@@ -30,8 +30,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     model = train(docs.where(~is_held_out()))
     if not model.families:
         return docs.where(F.regexp_like("text", F.lit(r"\p{L}")))
-    found = identify(docs, model, ("_language", "_sure"))
-    return found.where(found["_language"] != UNDETERMINED).select(docs.columns)
+    language, sure = free_name(docs, "language"), free_name(docs, "sure")
+    return identify(docs, model, (language, sure)).where(F.col(language) != UNDETERMINED).drop(language, sure)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put surrogates in place of personal data."""
-    return replace_entities(spark, docs, key="example key")
+    return replace_entities(spark, docs, surrogate_key(spark))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
