@@ -65,6 +65,15 @@ def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int
     return b"".join([*(f"{x}\r\n".encode() for x in fields), b"\r\n", http, payload, b"\r\n\r\n"])
 
 
+def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compress the payloads, which are most of what has to meet the digests; adds their sizes."""
+    for batch in batches:
+        payloads = batch.column(2).to_pylist()
+        small = pa.array([pa.compress(x, "zstd", asbytes=True) for x in payloads], pa.binary())
+        columns = [*batch.columns[:2], small, batch.column(3), pa.array([len(x) for x in payloads], pa.int64())]
+        yield pa.RecordBatch.from_arrays(columns, ["page_id", "url", "payload", "digest", "size"])
+
+
 def write_pages(
     spark: SparkSession, pages: DataFrame, folder: str, least: int = 1000, date: str = "1970-01-01T00:00:00Z"
 ) -> DataFrame:
@@ -75,12 +84,16 @@ def write_pages(
     large = F.octet_length("payload") >= least
     kept = pages.where(large).groupBy("digest").agg(F.max("page_id").alias("kept"), F.count("*").alias("n"))
     kept = kept.where("n > 1 and kept is not null").select("digest", "kept")
+    packed = pages.mapInArrow(pack, "page_id long, url string, payload binary, digest binary, size long")
+    large = F.col("size") >= least
     other = F.when(large & ~F.col("page_id").eqNullSafe(F.col("kept")), F.col("kept"))
-    linked = pages.join(kept, "digest", "left").select("page_id", "url", "payload", other.alias("refers_to"))
+    linked = packed.join(kept, "digest", "left").select("page_id", "url", "payload", "size", other.alias("refers_to"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = (
-            record(*(x.as_py() for x in row), date) for batch in batches for row in zip(*batch.columns, strict=True)
+            record(page_id, url, pa.decompress(payload, size, "zstd", asbytes=True) if size else b"", refers_to, date)
+            for batch in batches
+            for page_id, url, payload, size, refers_to in zip(*(x.to_pylist() for x in batch.columns), strict=True)
         )
         for first in records:
 
