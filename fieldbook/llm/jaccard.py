@@ -97,7 +97,7 @@ def rare_items(sets: DataFrame, percent: int) -> DataFrame:
 
     items = sets.select("class", "codes").mapInArrow(unpack, "item long, class long, n long")
     shared = items.groupBy("item").agg(F.count("*").alias("often")).where("often > 1")
-    known = items.join(shared, "item").groupBy("class").agg(F.first("n").alias("n"), F.sort_array(F.collect_list(F.struct("often", "item"))).alias("known"))
+    known = items.join(shared.hint("merge"), "item").groupBy("class").agg(F.first("n").alias("n"), F.sort_array(F.collect_list(F.struct("often", "item"))).alias("known"))
     wanted = spare(F.col("n"), percent) - (F.col("n") - F.size("known")) + 1
     return known.where(wanted > 0).select("class", F.explode(F.slice("known", F.lit(1), wanted.cast("int"))).alias("rare")).select("rare.item", "class")
 
@@ -196,8 +196,8 @@ def connecting_links(codes: list[np.ndarray], parts: np.ndarray, indexed: np.nda
     return links
 
 
-def links_in_blocks(rows: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) within each family, x and y; rows are family, x, y, class, part, indexed, searched and codes."""
+def links_in_blocks(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) within each family, x and y; rows are family, x, y, class, part, indexed and searched."""
 
     def search(table: pa.Table) -> pa.Table:
         names, parts = table.column("class").to_numpy(), table.column("part").to_numpy()
@@ -206,7 +206,7 @@ def links_in_blocks(rows: DataFrame, percent: int) -> DataFrame:
         links = np.array(connecting_links(codes, parts, *flags, percent), np.int64).reshape(-1, 2)
         return pa.table({"a": names[links[:, 0]], "b": names[links[:, 1]]})
 
-    return rows.groupBy("family", "x", "y").applyInArrow(search, "a long, b long")
+    return rows.join(sets, "class").groupBy("family", "x", "y").applyInArrow(search, "a long, b long")
 
 
 def block_of(blocks: str) -> Column:
@@ -221,29 +221,29 @@ def every(blocks: str) -> Column:
 def family_links(spark: SparkSession, sets: DataFrame, members: DataFrame, percent: int, block: int) -> DataFrame:
     """Links (a, b) that connect all linked sets (class, codes) within their families (class, family)."""
     yes, no = F.lit(True), F.lit(False)
-    items = F.octet_length("codes") / 8
-    rows = sets.join(members, "class")
-    sizes = rows.groupBy("family").agg(F.ceil(F.sum(items) / block).cast("int").alias("blocks"))
-    rows = rows.join(sizes, "family")
+    rows = members.join(sets.select("class", (F.octet_length("codes") / 8).alias("items")), "class")
+    sizes = rows.groupBy("family").agg(F.ceil(F.sum("items") / block).cast("int").alias("blocks"))
+    rows = stored(spark, rows.join(sizes, "family"), "family-members")
     # A family's first set takes part in every block, which connects the blocks of a family of copies.
-    placed = rows.withColumn("x", F.explode(F.when(F.col("class") == F.col("family"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(block_of("blocks")))))
-    placed = placed.select("family", "x", F.lit(0).alias("y"), "class", F.col("class").alias("part"), yes.alias("indexed"), yes.alias("searched"), "codes")
-    links = stored(spark, links_in_blocks(placed, percent), "links")
+    everywhere = F.sequence(F.lit(0), F.col("blocks") - 1)
+    placed = rows.withColumn("x", F.explode(F.when(F.col("class") == F.col("family"), everywhere).otherwise(F.array(block_of("blocks")))))
+    placed = placed.select("family", "x", F.lit(0).alias("y"), "class", F.col("class").alias("part"), yes.alias("indexed"), yes.alias("searched"))
+    links = stored(spark, links_in_blocks(placed, sets, percent), "links")
 
     large = rows.where("blocks > 1")
     if large.isEmpty():
         return links
     linked = components(spark, links).select(F.col("node").alias("class"), F.col("component").alias("part"))
     large = large.join(linked, "class", "left").withColumn("part", F.coalesce("part", "class"))
-    parts = large.groupBy("family", "part").agg(F.count("*").alias("n"), F.sum(items).alias("items"))
-    most = parts.groupBy("family").agg(F.max(F.struct("n", "part")).alias("most"), F.sum("items").alias("items"), F.max_by("items", F.struct("n", "part")).alias("largest"))
-    most = most.select("family", F.col("most.part").alias("main"), F.ceil((F.col("items") - F.col("largest")) / block).cast("int").alias("rests"))
-    large = large.join(most.where("rests > 0"), "family")
-    columns = ["class", "part", "indexed", "searched", "codes"]
+    parts = large.groupBy("family", "part").agg(F.count("*").alias("n"), F.sum("items").alias("items"))
+    most = parts.groupBy("family").agg(F.max(F.struct("n", "part", "items")).alias("main"), F.sum("items").alias("items"))
+    rests = F.ceil((F.col("items") - F.col("main.items")) / block).cast("int").alias("rests")
+    large = large.join(most.select("family", F.col("main.part").alias("main"), rests).where("rests > 0"), "family")
+    columns = ["class", "part", "indexed", "searched"]
     indexed = large.withColumns({"x": block_of("blocks"), "indexed": yes, "searched": no}).select("family", "x", every("rests").alias("y"), *columns)
     searched = large.where("part <> main").withColumns({"y": block_of("rests"), "indexed": no, "searched": yes})
     searched = searched.select("family", every("blocks").alias("x"), "y", *columns)
-    return links.union(stored(spark, links_in_blocks(indexed.union(searched), percent), "links"))
+    return links.union(stored(spark, links_in_blocks(indexed.union(searched), sets, percent), "links"))
 
 
 def similar_documents(
@@ -252,7 +252,8 @@ def similar_documents(
     """doc_id, n_shingles and component_id (the smallest doc_id that links lead to) of every row."""
     rows = stored(spark, sketch(documents, size), "sketches")
     wanted = stored(spark, with_possible_partner(rows, percent), "possible")
-    sets = stored(spark, full_sets(documents, wanted, size), "shingle-sets")
+    # The wanted sets grow with the corpus, so they are not sent to every task, not even while they are few.
+    sets = stored(spark, full_sets(documents, wanted.hint("merge"), size), "shingle-sets")
     members = stored(spark, families(spark, stored(spark, rare_items(sets, percent), "rare-items")), "families")
     links = family_links(spark, sets, members, percent, block)
     linked = components(spark, links).select(F.col("node").alias("class"), "component")
