@@ -9,10 +9,12 @@ words keeps a score near zero. A document's score is the mean log ratio of its
 own sequences. Documents with a score of at least ``LEAST_SCORE`` stay; there is
 no drawing of lots, so equal texts get equal verdicts.
 
-Everything is built-in DataFrame functions. Counting combines within tasks, so
-a frequent word costs one row per task. The buckets grow with the square root of
-the corpus, about as fast as the sequences that occur often enough to tell
-something.
+Everything is built-in DataFrame functions. Counting combines within tasks of a
+few gigabytes, so a bucket costs one row per task, however frequent its words.
+The buckets grow with the cube root of the corpus: their ratios, 4 bytes each,
+go to every task as one packed table (a quarter of a gigabyte for 100 TB of
+text), where a document's sequences are looked up by position. So documents are
+scored where they are read, and no text or sequence is shuffled for it.
 
 Defined results: a null text has no words, symbols or lines, and fails the base
 rules like any text under 20 words. Repeated rows are judged alike. Without
@@ -32,14 +34,20 @@ from fieldbook.llm.files import stored
 WINDOW = 8
 LEAST_SCORE = -0.2
 
-#: Buckets of the smallest corpus, and buckets for each square root of a byte of text.
+#: Buckets of the smallest corpus, and buckets for each cube root of a byte of text.
 LEAST_BUCKETS = 1 << 16
-BUCKETS_PER_ROOT = 32
+BUCKETS_PER_ROOT = 850
+
+#: Buckets whose ratios one task packs together, as a power of two.
+ROW_BITS = 12
+
+#: Text whose sequences one task counts, at most about, where the cluster has enough tasks.
+TASK_BYTES = 4 << 30
 
 #: Occurrences in trusted documents that every bucket is given beside the counted and the expected ones.
 PRIOR = 2.0
 
-#: Trusted ids and buckets up to this number are sent to every task; for more, Spark chooses the join.
+#: Trusted ids up to this number are sent to every task; for more, Spark chooses the join.
 MOST_SENT = 1 << 23
 
 
@@ -108,49 +116,57 @@ def trusted_ids(labels: DataFrame) -> DataFrame:
     return labels.where("quality = 1 and toxic = 0 and doc_id is not null").select("doc_id").distinct()
 
 
-def bucket_count(documents: DataFrame) -> int:
-    """A power of two that grows with the square root of the text."""
-    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    return max(LEAST_BUCKETS, 1 << math.ceil(math.log2(BUCKETS_PER_ROOT * math.sqrt(size) + 1)))
+def text_bytes(documents: DataFrame) -> int:
+    return documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
-def sent(table: DataFrame, rows: int) -> DataFrame:
-    """The table, marked for broadcast if it has few enough rows."""
-    return F.broadcast(table) if rows <= MOST_SENT else table
+def bucket_count(size: int) -> int:
+    """A power of two that grows with the cube root of the bytes of text."""
+    return max(LEAST_BUCKETS, 1 << math.ceil(math.log2(BUCKETS_PER_ROOT * size ** (1 / 3) + 1)))
 
 
-def ratio_table(documents: DataFrame, trusted: DataFrame, buckets: int) -> DataFrame:
-    """Log ratio of the counted to the expected trusted occurrences for each bucket that occurs. All documents count."""
-    marked = documents.select("doc_id", "text").join(
-        sent(trusted.withColumn("good", F.lit(1)), trusted.count()), "doc_id", "left"
-    )
-    counts = with_codes(marked).select("good", F.explode(F.concat("codes", "pairs")).alias("code"))
-    counts = counts.groupBy(F.col("code").bitwiseAND(buckets - 1).alias("bucket"))
-    counts = stored(documents.sparkSession, counts.agg(F.count("*").alias("n"), F.count("good").alias("n_good")), "sequence-counts")
+def sequence_counts(documents: DataFrame, trusted: DataFrame, buckets: int, tasks: int) -> DataFrame:
+    """Occurrences n, and n_good in trusted documents, for every bucket. All documents count."""
+    trusted = trusted.withColumn("good", F.lit(1))
+    trusted = F.broadcast(trusted) if trusted.count() <= MOST_SENT else trusted
+    marked = documents.select("doc_id", "text").join(trusted, "doc_id", "left").coalesce(tasks)
+    codes = with_codes(marked).select("good", F.explode(F.concat("codes", "pairs")).alias("code"))
+    found = codes.select(F.col("code").bitwiseAND(buckets - 1).alias("bucket"), F.lit(1).alias("n"), F.coalesce("good", F.lit(0)).alias("n_good"))
+    every = documents.sparkSession.range(buckets).select(F.col("id").alias("bucket"), F.lit(0).alias("n"), F.lit(0).alias("n_good"))
+    return found.union(every).groupBy("bucket").agg(F.sum("n").alias("n"), F.sum("n_good").alias("n_good"))
+
+
+def packed_ratios(counts: DataFrame) -> DataFrame:
+    """One row and column: the log ratio of the counted to the expected trusted occurrences, by bucket."""
     n, n_good = counts.agg(F.sum("n"), F.sum("n_good")).first()
     expected = F.col("n") * ((n_good or 0) / (n or 1))
-    return counts.select("bucket", F.log((F.col("n_good") + PRIOR) / (expected + PRIOR)).alias("ratio"))
+    ratio = F.log((F.col("n_good") + PRIOR) / (expected + PRIOR)).cast("float").alias("ratio")
 
+    def in_order(at: str, value: str) -> Column:
+        return F.sort_array(F.collect_list(F.struct(at, value)))[value].alias("ratio")
 
-def judge(documents: DataFrame, trusted: DataFrame, least: float = LEAST_SCORE) -> DataFrame:
-    """doc_id, base statistics, base_failed, score and kept of every row.
+    rows = counts.select("bucket", ratio).groupBy(F.shiftright("bucket", ROW_BITS).alias("row")).agg(in_order("bucket", "ratio"))
+    return rows.agg(F.flatten(in_order("row", "ratio")).alias("ratio"))
 
-    A row's sequences are looked up and averaged again within its task; what is
-    shuffled is one row per document.
-    """
+
+def judge(documents: DataFrame, trusted: DataFrame, least: float = LEAST_SCORE) -> DataFrame:
+    """doc_id, base statistics, base_failed, score and kept of every row."""
+    spark, size = documents.sparkSession, text_bytes(documents)
+    buckets, tasks = bucket_count(size), max(spark.sparkContext.defaultParallelism, size // TASK_BYTES)
+    ratios = packed_ratios(stored(spark, sequence_counts(documents, trusted, buckets, tasks), "sequence-counts"))
+
+    def add(total: Column, code: Column) -> Column:
+        return total + F.get("_ratios", code.bitwiseAND(buckets - 1).cast("int"))
+
+    # The table stands in one expression only, behind a filter that Spark cannot move below the row numbers. So it is
+    # read in place; next to the columns made before, every row would carry a copy of it.
+    rows = with_base_statistics(with_codes(documents.select("doc_id", "text"))).withColumn("_row", F.monotonically_increasing_id())
+    rows = rows.where("_row >= 0").withColumn("_ratios", ratios.scalar())
+    total = F.aggregate(F.concat("codes", "pairs"), F.lit(0.0), add)
+    score = total / F.greatest(F.size("codes") + F.size("pairs"), F.lit(1))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    buckets = bucket_count(documents)
-    rows = with_base_statistics(with_codes(documents.select("doc_id", "text")))
-    rows = rows.select(F.monotonically_increasing_id().alias("_row"), "doc_id", *counts, "codes", "pairs")
-    sequences = rows.select("_row", "doc_id", *counts, F.explode_outer(F.concat("codes", "pairs")).alias("code"))
-    looked_up = sequences.withColumn("bucket", F.col("code").bitwiseAND(buckets - 1)).join(
-        sent(ratio_table(documents, trusted, buckets), buckets), "bucket", "left"
-    )
-    judged = looked_up.groupBy("_row").agg(
-        *(F.first(x).alias(x) for x in ["doc_id", *counts]), F.coalesce(F.avg("ratio"), F.lit(0.0)).alias("score")
-    )
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    judged = judged.withColumn("base_failed", failed).drop("_row")
+    judged = rows.select("doc_id", *counts, failed.alias("base_failed"), score.alias("score"))
     return judged.withColumn("kept", ~F.col("base_failed") & (F.col("score") >= least))
 
 

@@ -6,6 +6,7 @@ import hashlib
 import random
 import re
 import zlib
+from collections import Counter
 from itertools import product
 
 import numpy as np
@@ -322,9 +323,23 @@ def test_quality_tells_junk_from_clean_documents_it_never_saw(spark, sf01):
     assert junk.agg(kept).first()[0] < 0.02 and clean.agg(kept).first()[0] > 0.99
 
 
-def test_quality_buckets_grow_with_the_corpus(spark):
-    small, large = (spark.range(n).select(F.repeat(F.lit("word "), 20_000).alias("text")) for n in (10, 1000))
-    assert quality.bucket_count(large) >= 4 * quality.bucket_count(small)
+def test_quality_buckets_grow_with_the_corpus():
+    assert quality.bucket_count(10**13) >= 8 * quality.bucket_count(10**10) > 8 * quality.bucket_count(10**6)
+    assert quality.bucket_count(10**14) * 4 < 1 << 29
+
+
+@pytest.mark.parametrize("most", [0, 1 << 23])
+def test_quality_score_matches_brute_force(spark, documents, rows, most, monkeypatch):
+    monkeypatch.setattr(quality, "MOST_SENT", most)
+    table = quality.with_codes(documents).select("doc_id", F.transform(F.concat("codes", "pairs"), lambda c: c.bitwiseAND((1 << 16) - 1)).alias("x"))
+    found = [(r["doc_id"], r["x"]) for r in table.collect()]
+    n, good = (Counter(b for i, x in found for b in x if every or i in (4, 11)) for every in (True, False))
+    share = good.total() / n.total()
+    ratio = {b: np.log((good[b] + 2) / (n[b] * share + 2)) for b in n}
+    want = sorted((str(i), round(float(np.mean([ratio[b] for b in x])) if x else 0.0, 5)) for i, x in found)
+    trusted = spark.createDataFrame([(4,), (11,)], "doc_id long")
+    got = sorted((str(r["doc_id"]), round(r["score"], 5)) for r in quality.judge(documents, trusted).collect())
+    assert all(a[0] == b[0] and abs(a[1] - b[1]) < 1e-4 for a, b in zip(got, want, strict=True))
 
 
 def test_search_matches_brute_force(spark):
