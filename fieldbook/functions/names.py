@@ -7,10 +7,25 @@ expressions turn one spelling into another so the feeds can be joined.
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def _accented() -> dict[str, str]:
+    """Every letter that Unicode composes of a plain letter and accents, with the plain letter."""
+    plain = {}
+    for char in map(chr, range(0x80, 0x10000)):
+        first, *marks = unicodedata.normalize("NFD", char)
+        if marks and all(unicodedata.combining(m) for m in marks):
+            plain[char] = first
+    return plain
+
+
+PLAIN_LETTERS = _accented()
+
+
 def _parts(name: Column) -> tuple[Column, Column, Column]:
     comma = F.instr(name, ",")
     before = F.when(comma > 0, F.substring_index(name, ",", 1))
@@ -35,3 +50,10 @@ def abbreviated_name(name: Column | str) -> Column:
         comma > 0,
         F.concat(before, F.lit(", "), F.substring(F.trim(after), 1, 1), F.lit(".")),
     )
+
+
+def spelling_key(name: Column | str) -> Column:
+    """The same text for spellings that differ only in case, accents or white space."""
+    name = F.col(name) if isinstance(name, str) else name
+    plain = F.translate(name, "".join(PLAIN_LETTERS), "".join(PLAIN_LETTERS.values()))
+    return F.upper(F.regexp_replace(plain, r"[\p{M}\p{Z}\s]+", ""))

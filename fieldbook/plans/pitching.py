@@ -282,7 +282,7 @@ def one_row_per_season(seasons: DataFrame) -> DataFrame:
     )
 
 
-def _with_previous(seasons: DataFrame, cols: list[str]) -> DataFrame:
+def consecutive_seasons(seasons: DataFrame, cols: list[str]) -> DataFrame:
     """Rows that have a season for year - 1, with that season's values as ``_prev_<col>``."""
     w = Window.partitionBy("player_id").orderBy("year")
     prev = {f"_prev_{c}": F.lag(c).over(w) for c in cols}
@@ -292,7 +292,7 @@ def _with_previous(seasons: DataFrame, cols: list[str]) -> DataFrame:
 
 def season_deltas(seasons: DataFrame) -> DataFrame:
     src = {"k_diff": "k_percent", "bb_diff": "bb_percent", "speed_diff": "fastball_avg_speed", "ba_diff": "p_opp_batting_avg"}
-    out = _with_previous(seasons, list(src.values()))
+    out = consecutive_seasons(seasons, list(src.values()))
     out = out.select("player_id", "year", *[(F.col(c) - F.col(f"_prev_{c}")).alias(d) for d, c in src.items()])
     return out.withColumn("joint_label", joint_change_label("k_diff", "ba_diff"))
 
@@ -304,7 +304,7 @@ def season_pct_changes(seasons: DataFrame) -> DataFrame:
         "whiff_pct_change": "whiff_percent",
         "hard_hit_pct_change": "hard_hit_percent",
     }
-    out = _with_previous(seasons, list(src.values()))
+    out = consecutive_seasons(seasons, list(src.values()))
     return out.select(
         "player_id",
         "year",

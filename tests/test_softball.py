@@ -1,5 +1,6 @@
 import pytest
 
+from fieldbook.functions.names import spelling_key
 from fieldbook.plans import softball as sb
 from tests.compare import assert_matches_sql
 
@@ -56,3 +57,16 @@ def test_constant_distance_gives_null_correlation(spark):
 
     out = pearson_by(rows.selectExpr("'ba' AS stat", "*"), ["stat"], "distance", "value").collect()[0]
     assert out.n == 2 and out.r is None
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_player_splits_match_sql(spark, request, folder):
+    base = request.getfixturevalue(folder)
+    assert assert_matches_sql(sb.player_travel_splits(spark, base), sb.PLAYER_TRAVEL_SPLITS_SQL, base) > 0
+
+
+def test_spellings_of_one_player_count_together(spark):
+    # Made-up names; the third spelling writes its accent as a mark of its own.
+    names = ["Zoë  Núñez", "ZOE NUNEZ", "Zoë Nuñez", "zoe nunez ", "Zoe Nunes"]
+    keys = [r[0] for r in spark.createDataFrame([(n,) for n in names], "name string").select(spelling_key("name")).collect()]
+    assert keys[:4] == ["ZOENUNEZ"] * 4 and keys[4] != keys[0]
