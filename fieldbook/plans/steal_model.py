@@ -28,11 +28,14 @@ from fieldbook.operators.models import (
 from fieldbook.plans.steals import (
     CATEGORY_LEVELS,
     FEATURE_LAYOUT,
+    catcher_profiles,
+    expand_matchups,
     feature_names,
     linked_attempts,
     matchup_profile_expansion,
+    profiles,
 )
-from fieldbook.sources.tables import table_path
+from fieldbook.sources.tables import read_table, table_path
 
 SEED = 2023
 ROUNDS = 300
@@ -171,6 +174,36 @@ def matchup_probabilities(model: PipelineModel, expanded: DataFrame) -> DataFram
     return scored.select("request_id", "pitch_class", "usage", "p_stole", overall.alias("overall_p"))
 
 
+def batteries(pitches: DataFrame, throws: DataFrame) -> DataFrame:
+    """Every pitcher and catcher who worked together, if the catcher has measured throws."""
+    catchers = throws.select("catcher_id", "catcher_full_name").distinct()
+    measured = catcher_profiles(throws).select("catcher_full_name")
+    pairs = pitches.select("player_name", "fielder_2").distinct().join(catchers, F.col("fielder_2") == F.col("catcher_id"))
+    return pairs.join(measured, "catcher_full_name", "left_semi").select(
+        F.col("player_name").alias("pitcher"), F.col("catcher_full_name").alias("catcher")
+    ).distinct()
+
+
+def rank_targets(model: PipelineModel, pairs: DataFrame, measures: dict[str, DataFrame], top: int = 10) -> DataFrame:
+    """The ``top`` runners most likely to steal second base on every battery.
+
+    Every battery meets every runner, since the model mixes the measures of all
+    three. Both lists hold players, not pitches, so they stay small while the
+    tables grow; batteries are spread over the cluster and the runners come to them.
+    """
+    runners = measures["runner"].select(F.col("runner_full_name").alias("runner")).distinct()
+    names = ("pitcher", "catcher", "runner")
+    spread = pairs.repartition(pairs.sparkSession.sparkContext.defaultParallelism, "pitcher", "catcher")
+    requests = spread.crossJoin(runners).select(F.struct(*names).alias("request_id"), *names, F.lit("2B").alias("target_base"))
+    rows = expand_matchups(requests, measures["pitcher"], measures["catcher"], measures["runner"])
+    chances = score(model, rows.withColumnsRenamed(MATCHUP_TO_ATTEMPT)).groupBy("request_id").agg(
+        F.round(F.sum(F.col("usage") * F.col("p_stole")), 6).alias("p_steal")
+    )
+    best = Window.partitionBy("pitcher", "catcher").orderBy(F.desc("p_steal"), "runner")
+    ranked = chances.select("request_id.*", "p_steal").withColumn("rank", F.row_number().over(best))
+    return ranked.where(F.col("rank") <= top).select("pitcher", "catcher", "rank", "runner", "p_steal")
+
+
 # --- jobs ----------------------------------------------------------------------------------------
 
 
@@ -188,3 +221,9 @@ def steal_model_holdout_calibration(spark: SparkSession, base_dir: str) -> DataF
 
 def matchup_steal_probability(spark: SparkSession, base_dir: str) -> DataFrame:
     return matchup_probabilities(steal_pipeline(spark, base_dir), matchup_profile_expansion(spark, base_dir))
+
+
+def steal_target_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten runners most likely to steal second base on every pitcher and catcher who worked together."""
+    pairs = batteries(read_table(spark, base_dir, "steal_pitches"), read_table(spark, base_dir, "throw_tracks"))
+    return rank_targets(steal_pipeline(spark, base_dir), pairs, profiles(spark, base_dir))

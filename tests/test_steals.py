@@ -140,3 +140,25 @@ def test_doubling_trace_equals_one_full_trace(spark, sf001):
         return sorted(((r.bin or ""), r.n, round(r.mean_pred, 9), round(r.brier, 9), r.best_round) for r in out)
 
     assert table(3) == table(40)
+
+
+def test_ranked_runners_are_the_likeliest_of_all(spark, sf01):
+    from fieldbook.plans import steal_model as sm
+
+    ranked = {}
+    for r in sm.steal_target_ranking(spark, sf01).collect():
+        ranked.setdefault((r.pitcher, r.catcher), []).append((r.rank, r.runner, r.p_steal))
+    runners = [r[0] for r in st.runner_lead_profiles(spark, sf01).select("runner_full_name").distinct().collect()]
+    assert ranked and runners
+    pitcher, catcher = min(ranked)
+    requests = spark.createDataFrame(
+        [(i, pitcher, catcher, runner, "2B") for i, runner in enumerate(runners)],
+        "request_id long, pitcher string, catcher string, runner string, target_base string",
+    )
+    p = st.profiles(spark, sf01)
+    rows = st.expand_matchups(requests, p["pitcher"], p["catcher"], p["runner"])
+    asked = {r.request_id: r.overall_p for r in sm.matchup_probabilities(sm.steal_pipeline(spark, sf01), rows).collect()}
+    want = sorted((-round(asked[i], 6), runner) for i, runner in enumerate(runners))[:10]
+    got = [(-p, runner) for _, runner, p in sorted(ranked[pitcher, catcher])]
+    assert [r for _, r in got] == [r for _, r in want] and [p for p, _ in got] == pytest.approx([p for p, _ in want])
+    assert all([rank for rank, *_ in sorted(rows)] == list(range(1, min(10, len(runners)) + 1)) for rows in ranked.values())
