@@ -30,6 +30,17 @@ MOST_PARTS = 1_000_000
 LONGEST_PART = 48
 
 
+class KnownParts(dict):
+    """Ids by part; parts asked for in vain are noted in ``new``."""
+
+    def __init__(self) -> None:
+        self.new: list[str] = []
+
+    def __missing__(self, part: str) -> bytes:
+        self.new.append(part)
+        return b""
+
+
 class TextEncoder:
     """Encodes texts with one tokenizer file; ids come as the bytes of unsigned 32-bit integers."""
 
@@ -40,7 +51,7 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_file(path)
         special = sorted((t.content for t in self._tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
         self._special = re.compile(f"({'|'.join(map(re.escape, special)) or '(?!)'})")
-        self._ids: dict[str, bytes] = {}
+        self._ids = KnownParts()
         self.size = self._tokenizer.get_vocab_size()
 
     def parts(self, text: str) -> list[str]:
@@ -58,13 +69,17 @@ class TextEncoder:
             if len(known) > MOST_PARTS:
                 known.clear()
             parts = self.parts(text or "")
-            new = list(set(parts).difference(known))
-            codes = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            known.update((part, array("I", code.ids).tobytes()) for part, code in zip(new, codes))
-            yield b"".join(map(known.__getitem__, parts))
-            for part in new:
-                if len(part) > LONGEST_PART:
-                    del known[part]
+            known.new = []
+            ids = b"".join(map(known.__getitem__, parts))
+            if known.new:
+                new = list(set(known.new))
+                codes = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
+                known.update((part, array("I", code.ids).tobytes()) for part, code in zip(new, codes))
+                ids = b"".join(map(known.__getitem__, parts))
+                for part in new:
+                    if len(part) > LONGEST_PART:
+                        del known[part]
+            yield ids
 
 
 @lru_cache(maxsize=4)
