@@ -19,8 +19,9 @@ An anchor with very many different contexts (a passage that ends differently
 everywhere) would gather in one task; its windows are counted by hash instead,
 spread over all tasks, with the same result.
 
-The texts are written once to the shared work folder; the steps read them there
-file by file and exchange codes only.
+The texts are written once to the shared work folder, in row groups of a fixed
+size. The steps read them there, one row group at a time, and exchange codes
+only, so what a task holds does not grow with the corpus or its files.
 
 Defined results: texts are UTF-8 bytes; null is an empty text. Matches never cross
 texts. Repeated rows repeat each other's text, so both lose it. An empty table
@@ -38,7 +39,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import xxhash
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldbook.llm.files import open_store, stored
@@ -49,6 +50,8 @@ SHALLOW = 24
 #: Different contexts that one task sorts, about. An anchor with more of its own has its windows counted by hash.
 CONTEXTS_PER_TASK = 20_000
 MOST_CONTEXTS = CONTEXTS_PER_TASK
+#: Compressed bytes of the texts that a task reads at a time, about.
+PART_BYTES = 16 << 20
 
 _CHUNK = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
@@ -84,15 +87,31 @@ def anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.n
     return codes[owner[first]].astype(np.int64), owner[first], first, np.append(first[1:], len(owner)) - 1
 
 
-def texts(folder: str, file: str) -> Iterator[tuple[int | None, bytes]]:
-    """(doc_id, text) of one file of the written corpus."""
+def texts(folder: str, file: str, group: int) -> Iterator[tuple[int | None, bytes]]:
+    """(doc_id, text) of one row group of the written corpus."""
     store, path = open_store(folder)
     with store.open_input_file(f"{path}/{file}") as source:
-        for batch in pq.ParquetFile(source).iter_batches(batch_size=500, columns=["doc_id", "text"]):
+        for batch in pq.ParquetFile(source).iter_batches(batch_size=500, row_groups=[group], columns=["doc_id", "text"]):
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 yield doc_id, text.as_buffer().to_pybytes() if text.is_valid else b""
 
 
+def written_parts(spark: SparkSession, documents: DataFrame, folder: str, part_bytes: int) -> list[tuple[str, int]]:
+    """Write the texts to the folder; (file, row group) of every part."""
+    documents.select(F.col("doc_id").cast("long"), "text").write.option("parquet.block.size", part_bytes).parquet(folder)
+    store, path = open_store(folder)
+    names = sorted(f.base_name for f in store.get_file_info(fs.FileSelector(path)) if f.base_name.endswith(".parquet"))
+
+    def count_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, path = open_store(folder)
+        for file in (x for batch in batches for x in batch.column(0).to_pylist()):
+            with store.open_input_file(f"{path}/{file}") as source:
+                yield pa.RecordBatch.from_pydict({"file": [file], "groups": pa.array([pq.ParquetFile(source).num_row_groups], pa.int32())})
+
+    files = spark.createDataFrame([(n,) for n in names], "file string").mapInArrow(count_groups, "file string, groups int")
+    return [(row["file"], group) for row in files.collect() for group in range(row["groups"])]
+
+
 def contexts(text: bytes, repeated: np.ndarray, length: int) -> Iterator[tuple[int, int, int, int, int]]:
     """(anchor code, context code, anchor position, first window, last window) where the anchor is repeated."""
     found = anchors(np.frombuffer(text, np.uint8), length)
@@ -212,30 +231,33 @@ def spans_of(covered: np.ndarray) -> np.ndarray:
 
 
 def without_repeats(
-    spark: SparkSession, documents: DataFrame, finish: Callable[[bytes, np.ndarray], tuple], schema: str, length: int = 200
+    spark: SparkSession, documents: DataFrame, finish: Callable[[bytes, np.ndarray], tuple], schema: str, length: int = 200,
+    part_bytes: int = PART_BYTES,
 ) -> DataFrame:
     """One row per document: doc_id and what ``finish(text, removed spans)`` returns, in the given schema."""
     folder = f"{work_folder(spark, 'repeats')}/texts"
-    documents.select(F.col("doc_id").cast("long"), "text").write.parquet(folder)
-    store, path = open_store(folder)
-    names = sorted(f.base_name for f in store.get_file_info(fs.FileSelector(path)) if f.base_name.endswith(".parquet"))
-    files = spark.createDataFrame([(n,) for n in names], "file string").repartition(max(len(names), 1), "file")
+    places = written_parts(spark, documents, folder, part_bytes)
+    parts = spark.createDataFrame([(i,) for i in range(len(places))], "part int").repartition(max(len(places), 1), "part")
+
+    def by_part(table: DataFrame) -> GroupedData:
+        # A stated number of partitions keeps Spark from merging parts, which are few rows but much work.
+        return table.repartition(max(len(places), 1), "part").groupBy("part")
 
     def find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for file in (x for batch in batches for x in batch.column(0).to_pylist()):
-            codes = [anchors(np.frombuffer(text, np.uint8), length)[0] for _, text in texts(folder, file)]
+        for number in (x for batch in batches for x in batch.column(0).to_pylist()):
+            codes = [anchors(np.frombuffer(text, np.uint8), length)[0] for _, text in texts(folder, *places[number])]
             unique, times = np.unique(np.concatenate([np.zeros(0, np.int64), *codes]), return_counts=True)
             for at in range(0, len(unique), 100_000):
-                part = unique[at : at + 100_000]
+                some = unique[at : at + 100_000]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([file] * len(part)).dictionary_encode().dictionary_decode(), pa.array(part), pa.array(times[at : at + 100_000])],
-                    ["file", "anchor", "n"],
+                    [pa.array(np.full(len(some), number, np.int32)), pa.array(some), pa.array(times[at : at + 100_000])],
+                    ["part", "anchor", "n"],
                 )
 
     def find_contexts(table: pa.Table) -> pa.Table:
-        file, repeated = table.column("file")[0].as_py(), np.sort(table.column("anchor").to_numpy())
+        number, repeated = table.column("part")[0].as_py(), np.sort(table.column("anchor").to_numpy())
         seen: dict[int, list] = {}
-        for _, text in texts(folder, file):
+        for _, text in texts(folder, *places[number]):
             for code, context, place, first, last in contexts(text, repeated, length):
                 if context in seen:
                     seen[context][-1] += 1
@@ -245,7 +267,7 @@ def without_repeats(
         code, place, content, n = map(list, rows)
         return pa.table(
             {
-                "file": pa.array([file] * len(n), pa.string()), "anchor": pa.array(code, pa.int64()), "context": pa.array(list(seen), pa.int64()),
+                "part": pa.array([number] * len(n), pa.int32()), "anchor": pa.array(code, pa.int64()), "context": pa.array(list(seen), pa.int64()),
                 "place": pa.array(place, pa.int64()), "content": pa.array(content, pa.binary()), "n": pa.array(n, pa.int64()),
             }
         )
@@ -268,11 +290,11 @@ def without_repeats(
                 )
 
     def cut(table: pa.Table) -> pa.Table:
-        file, known = table.column("file")[0].as_py(), table.filter(table.column("context").is_valid())
+        number, known = table.column("part")[0].as_py(), table.filter(table.column("context").is_valid())
         bits = dict(zip(known.column("context").to_pylist(), known.column("bits").to_pylist()))
         repeated = np.unique(known.column("anchor").to_numpy())
         rows = []
-        for doc_id, text in texts(folder, file):
+        for doc_id, text in texts(folder, *places[number]):
             edges = np.zeros(len(text) + 1, np.int64)
             for _, context, place, _, _ in contexts(text, repeated, length):
                 if context in bits:
@@ -289,10 +311,10 @@ def without_repeats(
     result = StructType.fromDDL(f"doc_id long, {schema}")
     kinds = to_arrow_schema(result).types
     by_anchor = Window.partitionBy("anchor")
-    found = files.mapInArrow(find_anchors, "file string, anchor long, n long")
-    repeated = found.withColumn("n", F.sum("n").over(by_anchor)).where("n > 1").select("file", "anchor")
-    shape = "file string, anchor long, context long, place long, content binary, n long"
-    held = stored(spark, repeated.groupBy("file").applyInArrow(find_contexts, shape), "contexts")
+    found = parts.mapInArrow(find_anchors, "part int, anchor long, n long")
+    repeated = found.withColumn("n", F.sum("n").over(by_anchor)).where("n > 1").select("part", "anchor")
+    shape = "part int, anchor long, context long, place long, content binary, n long"
+    held = stored(spark, by_part(repeated).applyInArrow(find_contexts, shape), "contexts")
 
     distinct = held.groupBy("anchor", "context").agg(F.first("place").alias("place"), F.first("content").alias("content"), F.sum("n").alias("n"))
     variety = distinct.groupBy("anchor").agg(F.count("*").alias("variety"))
@@ -306,9 +328,9 @@ def without_repeats(
     hot = windows.join(twice, "code").groupBy("context").agg(F.collect_list("distance").alias("distances"))
     digits = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(-(-(length - GRAM + 1) // 8) * 8 - 1)), lambda i: F.array_contains("distances", i.cast("long")).cast("int")), "")
     hot = hot.select("context", F.unhex(F.array_join(F.transform(F.sequence(F.lit(1), F.length(digits), F.lit(8)), lambda i: F.lpad(F.conv(F.substr(digits, i, F.lit(8)), 2, 16), 2, "0")), "")).alias("bits"))
-    marked = held.select("file", "anchor", "context").join(marks.union(hot), "context").select("file", "anchor", "context", "bits")
-    every = files.select("file", F.lit(None).cast("long").alias("anchor"), F.lit(None).cast("long").alias("context"), F.lit(None).cast("binary").alias("bits"))
-    return marked.union(every).groupBy("file").applyInArrow(cut, result)
+    marked = held.select("part", "anchor", "context").join(marks.union(hot), "context").select("part", "anchor", "context", "bits")
+    every = parts.select("part", F.lit(None).cast("long").alias("anchor"), F.lit(None).cast("long").alias("context"), F.lit(None).cast("binary").alias("bits"))
+    return by_part(marked.union(every)).applyInArrow(cut, result)
 
 
 def kept_bytes(text: bytes, removed: np.ndarray) -> bytes:

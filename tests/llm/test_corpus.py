@@ -293,6 +293,21 @@ def test_repeats_match_brute_force(spark, documents, rows, most, monkeypatch):
     assert sorted(found, key=str) == sorted(want, key=str)
 
 
+def test_repeats_are_sought_in_parts_of_bounded_size(spark):
+    texts = [sentence(seed % 900, 300) for seed in range(1000)]  # the last hundred are copies
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    folder = f"{work_folder(spark, 'parts')}/texts"
+    parts = repeats.written_parts(spark, documents, folder, 100_000)
+    held = [list(repeats.texts(folder, *part)) for part in parts]
+    assert len({file for file, _ in parts}) == 1
+    assert max(sum(len(text) for _, text in part) for part in held) < sum(map(len, texts)) / 3
+    assert sorted(row for part in held for row in part) == [(i, text.encode()) for i, text in enumerate(texts)]
+    found = repeats.without_repeats(spark, documents, lambda text, removed: (removed.ravel().tolist(),), "removed array<long>", part_bytes=100_000)
+    assert {r.doc_id: r.removed for r in found.collect()} == {
+        i: [0, len(text)] if i < 100 or i >= 900 else [] for i, text in enumerate(texts)
+    }
+
+
 def test_suffix_order_sorts():
     rng = random.Random(1)
     for _ in range(100):
