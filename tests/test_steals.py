@@ -162,3 +162,15 @@ def test_ranked_runners_are_the_likeliest_of_all(spark, sf01):
     got = [(-p, runner) for _, runner, p in sorted(ranked[pitcher, catcher])]
     assert [r for _, r in got] == [r for _, r in want] and [p for p, _ in got] == pytest.approx([p for p, _ in want])
     assert all([rank for rank, *_ in sorted(rows)] == list(range(1, min(10, len(runners)) + 1)) for rows in ranked.values())
+
+
+def test_saved_models_train_on_few_partitions(spark, monkeypatch):
+    from pyspark.ml.feature import SQLTransformer
+
+    from fieldbook.operators import models
+
+    seen, fit = [], models.fit_stages
+    monkeypatch.setattr(models, "fit_stages", lambda stages, rows: seen.append((rows.rdd.getNumPartitions(), rows.count())) or fit(stages, rows))
+    rows = spark.range(1000).repartition(12)
+    models.saved_pipeline(spark, "few-partitions", "test", lambda: rows, lambda: [SQLTransformer(statement="SELECT * FROM __THIS__")])
+    assert seen == [(1, 1000)]
