@@ -3,12 +3,14 @@
 The number of pieces of each length is a histogram of at most ``capacity``
 rows, whatever the corpus holds. How to fill sequences is a linear program over
 configurations (multisets of lengths that fit one sequence): cover the
-histogram with as few configurations as possible. It is solved by
-multiplicative weights: each round, an unbounded knapsack (dynamic programming
-over the capacity) finds the configuration with the highest total price, and the
-prices of the lengths it covers fall. The fractional solution is rounded down
-and the pieces left over are placed best fit, longest first, whole groups of
-equal sequences at a time, so the plan's size and time don't grow with the rows.
+histogram with as few configurations as possible. It is solved by column
+generation: best fit gives the first solution, and an unbounded knapsack (dynamic
+programming over the capacity) finds configurations that are worth more than the
+sequence they take, which enter the solution. The knapsack also gives a lower
+bound of the number of sequences, which tells when the solution is good enough.
+The fractional solution is rounded down and the few pieces left over are placed
+best fit, longest first, whole groups of equal sequences at a time, so the
+plan's size and time don't grow with the rows.
 
 Pieces find their places by rank: each task numbers its pieces of a length,
 partition counts turn that into a rank over the corpus, and the plan maps
@@ -24,6 +26,7 @@ from __future__ import annotations
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -39,38 +42,80 @@ from fieldbook.llm.tokens import encoder, tokenizer_file
 Fillings = list[tuple[tuple[int, ...], int]]
 
 
-def best_configuration(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> list[int]:
-    """Indexes of the lengths (ascending) that fill one sequence at the highest total price."""
+def best_values(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """For every room, the highest total price of lengths (ascending) that fit, and the index of one of them, or -1."""
     value = np.zeros(capacity + 1)
     chosen = np.full(capacity + 1, -1)
     fitting = np.searchsorted(lengths, np.arange(capacity + 1), side="right")
     for room in range(int(lengths[0]), capacity + 1):
         n = fitting[room]
         total = value[room - lengths[:n]] + prices[:n]
-        chosen[room] = best = int(total.argmax())
-        value[room] = total[best]
-    room, found = capacity, []
-    while chosen[room] >= 0:
-        found.append(int(chosen[room]))
-        room -= int(lengths[found[-1]])
-    return found
+        best = int(total.argmax())
+        if total[best] > 0:
+            chosen[room], value[room] = best, total[best]
+    return value, chosen
 
 
-def fractional_cover(counts: dict[int, int], capacity: int, rounds: int, rate: float = 0.3) -> dict[tuple[int, ...], float]:
-    """Configurations and how often to use each, about covering the counts."""
+def fractional_best_fit(counts: dict[int, int], capacity: int) -> list[tuple[int, ...]]:
+    """As many configurations as lengths, with which best fit covers the counts if sequences can be divided.
+
+    Every length adds one: it opens new sequences or divides a group of equal ones. So they are linearly independent.
+    """
+    groups: dict[int, list[tuple[tuple[int, ...], float]]] = defaultdict(list)
+    for length in sorted(counts, reverse=True):
+        left = float(counts[length])
+        while room := min((r for r, found in groups.items() if r >= length and found), default=0):
+            filling, times = groups[room].pop()
+            if times >= left:
+                groups[room].append((filling, times - left))
+                groups[room - length].append(((*filling, length), left))
+                break
+            groups[room - length].append(((*filling, length), times))
+            left -= times
+        else:
+            each = capacity // length
+            groups[capacity - each * length].append(((length,) * each, left / each))
+    return [filling for found in groups.values() for filling, _ in found]
+
+
+def fractional_cover(counts: dict[int, int], capacity: int, gap: float) -> dict[tuple[int, ...], float]:
+    """Configurations and how often to use each to cover the counts, at most one sequence or the share ``gap`` above the fewest."""
     lengths = np.array(sorted(counts))
     need = np.array([counts[x] for x in lengths], float)
-    covered, log_price = np.zeros(len(lengths)), np.zeros(len(lengths))
-    used: dict[tuple[int, ...], float] = defaultdict(float)
-    for _ in range(rounds):
-        prices = np.exp(log_price - log_price.max()) / need
-        items, times = np.unique(best_configuration(lengths, prices, capacity), return_counts=True)
-        amount = (need[items] / times).min()
-        used[tuple(int(x) for x in np.repeat(lengths[items], times)[::-1])] += amount
-        covered[items] += amount * times / need[items]
-        log_price[items] -= rate * amount * times / need[items]
-    level = max(float(np.mean(covered)), 1e-9)
-    return {lengths_used: amount / level for lengths_used, amount in used.items()}
+    basis = np.array([np.bincount(f, minlength=capacity + 1)[lengths] for f in fractional_best_fit(counts, capacity)], float).T
+    bound = lengths @ need / capacity
+    for number in count():
+        if number % 20 == 0:  # afresh, before rounding errors add up
+            inverse = np.linalg.inv(basis)
+            amounts, prices = np.maximum(inverse @ need, 0), inverse.sum(axis=0)
+        value, chosen = best_values(lengths, prices, capacity)
+        bound = max(bound, prices @ need / value[capacity])
+        if amounts.sum() - bound <= max(1, gap * bound) or value[capacity] <= 1 + 1e-9:
+            break
+        worth = prices + value[capacity - lengths]  # of the best configuration that holds a length
+        for first in np.argsort(-worth)[: np.count_nonzero(worth > 1 + 1e-9)]:
+            column, room = np.zeros(len(lengths)), capacity - int(lengths[first])
+            column[first] = 1
+            while chosen[room] >= 0:
+                column[chosen[room]] += 1
+                room -= int(lengths[chosen[room]])
+            gain = prices @ column - 1
+            if gain <= 0.2 * (value[capacity] - 1):  # worth little since the prices changed
+                continue
+            held = np.flatnonzero(column)
+            change = inverse[:, held] @ column[held]
+            falling = np.flatnonzero(change > 1e-7)
+            steps = amounts[falling] / change[falling]
+            ties = falling[steps <= steps.min() * (1 + 1e-9) + 1e-9]
+            out = ties[change[ties].argmax()]
+            row, step = inverse[out] / change[out], amounts[out] / change[out]
+            inverse -= np.outer(change, row)
+            inverse[out], basis[:, out] = row, column
+            amounts = np.maximum(amounts - step * change, 0)
+            amounts[out] = step
+            prices = prices - gain * row
+    fillings = (tuple(np.repeat(lengths, column.astype(int))[::-1].tolist()) for column in basis.T)
+    return dict(zip(fillings, amounts.tolist()))
 
 
 def best_fit(counts: dict[int, int], capacity: int) -> Fillings:
@@ -102,22 +147,24 @@ def best_fit(counts: dict[int, int], capacity: int) -> Fillings:
     return [x for found in groups.values() for x in found]
 
 
-def plan_sequences(counts: dict[int, int], capacity: int, rounds: int = 100) -> Fillings:
+def plan_sequences(counts: dict[int, int], capacity: int, gap: float = 0.0005) -> Fillings:
     """Fillings that hold exactly the counted pieces."""
     left = {length: n for length, n in counts.items() if n}
+    plain = best_fit(left, capacity)
     fillings: Fillings = []
     if left.get(capacity):
         fillings.append(((capacity,), left.pop(capacity)))
-    if left and sum(left.values()) > rounds:
-        cover = fractional_cover(left, capacity, rounds)
+    if left:
+        cover = fractional_cover(left, capacity, gap)
         for filling, amount in sorted(cover.items(), key=lambda x: (-x[1], x[0])):
             each = {length: filling.count(length) for length in set(filling)}
-            times = min(int(amount), *(left[length] // n for length, n in each.items()))
+            times = min(int(amount + 1e-6), *(left[length] // n for length, n in each.items()))
             if times:
                 fillings.append((filling, times))
                 for length, n in each.items():
                     left[length] -= n * times
-    return fillings + best_fit({length: n for length, n in left.items() if n}, capacity)
+    fillings += best_fit({length: n for length, n in left.items() if n}, capacity)
+    return min(fillings, plain, key=lambda plan: sum(times for _, times in plan))  # rounding can cost a small corpus a sequence
 
 
 def place_table(fillings: Fillings) -> dict[str, np.ndarray]:
@@ -171,7 +218,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, end_id: int, capacity: in
 
 
 def pack_documents(
-    spark: SparkSession, documents: DataFrame, tokenizer: str, end_id: int = 2, capacity: int = 1024, rounds: int = 100
+    spark: SparkSession, documents: DataFrame, tokenizer: str, end_id: int = 2, capacity: int = 1024, gap: float = 0.0005
 ) -> DataFrame:
     """A row per piece: doc_id, piece, start, length, ids_crc32, and its sequence_id and offset there."""
     pieces = stored(spark, token_pieces(documents, tokenizer, end_id, capacity), "pieces")
@@ -179,7 +226,7 @@ def pack_documents(
     earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     before = counts.select("length", "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
     histogram = {row["length"]: row["n"] for row in pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}
-    plan = place_table(plan_sequences(histogram, capacity, rounds))
+    plan = place_table(plan_sequences(histogram, capacity, gap))
 
     def place(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:

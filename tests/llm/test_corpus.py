@@ -97,6 +97,21 @@ def test_sequence_plan_is_near_the_bound():
     assert held == counts and sum(times for _, times in plan) <= 1.005 * lengths.sum() / 1024 + 1
 
 
+def test_sequence_plan_finds_mixed_fillings():
+    # Best fit alone puts equal lengths together and needs 35 and 3500 sequences.
+    for n in (30, 3000):
+        plan = packing.plan_sequences({4: n, 3: 2 * n}, 10)
+        assert sum(times for _, times in plan) == n
+
+
+def test_linear_program_places_most_pieces():
+    rng = np.random.default_rng(1)
+    lengths = np.minimum(1023, rng.lognormal(5.5, 1, 50_000).astype(int) + 1)
+    counts = {int(a): int(b) for a, b in zip(*np.unique(lengths, return_counts=True))}
+    cover = packing.fractional_cover(counts, 1024, 0.0005)
+    assert sum(int(amount) * len(filling) for filling, amount in cover.items()) > 0.9 * len(lengths)
+
+
 def test_mix_meets_targets(spark):
     rng = random.Random(0)
     rows = [(i, rng.choice([None, "a", "b", "tiny"] + ["big"] * 6), rng.randint(0, 40)) for i in range(4000)]
