@@ -10,10 +10,16 @@ matchup rows are encoded exactly like the training rows.
 
 from __future__ import annotations
 
+import re
+from typing import NamedTuple
+
+import numpy as np
+import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import SQLTransformer
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldbook.operators.metrics import calibration_bin
@@ -53,6 +59,7 @@ MATCHUP_TO_ATTEMPT = {
     "avg_first_move": "pitcher_first_move",
     "avg_at_release": "at_pitch_release",
 }
+RUNNER_INPUTS = ("lead_distance_gained", "pitcher_first_move", "at_pitch_release")
 
 
 def encoder_statement(levels: dict[str, tuple[str, ...]] = CATEGORY_LEVELS) -> str:
@@ -184,23 +191,105 @@ def batteries(pitches: DataFrame, throws: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def rank_targets(model: PipelineModel, pairs: DataFrame, measures: dict[str, DataFrame], top: int = 10) -> DataFrame:
+class Leaves(NamedTuple):
+    """The leaves of boosted trees: what each adds to a row's margin, and the conditions on the way to it, one row per depth."""
+
+    values: np.ndarray
+    inputs: np.ndarray
+    limits: np.ndarray
+    below: np.ndarray
+
+    def reached(self, rows: np.ndarray, known: np.ndarray) -> np.ndarray:
+        """1.0 where a row meets all conditions of a leaf that ask for ``known`` inputs, else 0.0."""
+        held = np.ones((len(rows), len(self.values)), bool)
+        for inputs, limits, below in zip(self.inputs, self.limits, self.below):
+            held &= ~known[inputs] | ((rows[:, inputs] <= limits) == below)
+        return held.astype(float)
+
+
+def tree_leaves(trees: GBTClassificationModel) -> Leaves:
+    """The leaves of all trees, read from the model's description."""
+    found, path, weight = [], [], 1.0
+    for line in trees.toDebugString.splitlines():
+        text = line.strip()
+        if tree := re.fullmatch(r"Tree \d+ \(weight (\S+)\):", text):
+            path, weight, margin = [], float(tree[1]), len(line) - len(text) + 2
+        elif step := re.fullmatch(r"(?:If|Else) \(feature (\d+) (<=|>) (\S+)\)", text):
+            path = [*path[: len(line) - len(text) - margin], (int(step[1]), float(step[3]), step[2] == "<=")]
+        elif text.startswith("Predict: "):
+            found.append((weight * float(text.removeprefix("Predict: ")), path))
+    depth = max(len(path) for _, path in found)
+    padded = [path + [(0, np.inf, True)] * (depth - len(path)) for _, path in found]
+    inputs, limits, below = (np.array([[step[i] for step in path] for path in padded]).reshape(-1, depth).T for i in range(3))
+    return Leaves(np.array([value for value, _ in found]), inputs.astype(int), limits.astype(float), below.astype(bool))
+
+
+def rank_targets(
+    model: PipelineModel, pairs: DataFrame, measures: dict[str, DataFrame], top: int = 10, block_batteries: int = 1000, block_runners: int = 4000
+) -> DataFrame:
     """The ``top`` runners most likely to steal second base on every battery.
 
     Every battery meets every runner, since the model mixes the measures of all
-    three. Both lists hold players, not pitches, so they stay small while the
-    tables grow; batteries are spread over the cluster and the runners come to them.
+    three. A tree's leaf is reached if the battery meets its conditions on pitcher
+    and catcher, and the runner those on runners. So both sides are looked up in the
+    trees once, and a matrix product gives the margins of all their pairs. Blocks of
+    batteries meet blocks of runners; only each battery's best of a block are kept.
     """
-    runners = measures["runner"].select(F.col("runner_full_name").alias("runner")).distinct()
-    names = ("pitcher", "catcher", "runner")
-    spread = pairs.repartition(pairs.sparkSession.sparkContext.defaultParallelism, "pitcher", "catcher")
-    requests = spread.crossJoin(runners).select(F.struct(*names).alias("request_id"), *names, F.lit("2B").alias("target_base"))
-    rows = expand_matchups(requests, measures["pitcher"], measures["catcher"], measures["runner"])
-    chances = score(model, rows.withColumnsRenamed(MATCHUP_TO_ATTEMPT)).groupBy("request_id").agg(
-        F.round(F.sum(F.col("usage") * F.col("p_stole")), 6).alias("p_steal")
+    spark = pairs.sparkSession
+    encoder, leaves = PipelineModel(stages=model.stages[:-1]), tree_leaves(model.stages[-1])
+    of_runner = np.array([name.removeprefix("x_").removesuffix("_missing") in RUNNER_INPUTS for name in model_inputs()])
+
+    def encoded(rows: DataFrame, *names: str) -> DataFrame:
+        missing = {c: F.lit(None).cast("string" if c in CATEGORY_LEVELS else "double") for c in FEATURE_LAYOUT if c not in rows.columns}
+        return encoder.transform(rows.withColumns(missing)).select(*names, vector_to_array("features").alias("inputs"))
+
+    requests = pairs.select(
+        F.struct("pitcher", "catcher").alias("request_id"), "pitcher", "catcher", F.lit(None).cast("string").alias("runner"), F.lit("2B").alias("target_base")
     )
-    best = Window.partitionBy("pitcher", "catcher").orderBy(F.desc("p_steal"), "runner")
-    ranked = chances.select("request_id.*", "p_steal").withColumn("rank", F.row_number().over(best))
+    rows = expand_matchups(requests, measures["pitcher"], measures["catcher"], measures["runner"])
+    batteries = encoded(rows.withColumnsRenamed(MATCHUP_TO_ATTEMPT), "request_id.*", "usage")
+    names = measures["runner"].select("runner_full_name").distinct()
+    at_second = measures["runner"].where("target_base = '2B'").drop("target_base").withColumnsRenamed(MATCHUP_TO_ATTEMPT)
+    runners = encoded(names.join(at_second, "runner_full_name", "left"), F.col("runner_full_name").alias("runner"))
+
+    blocks = {
+        "_battery": max(spark.sparkContext.defaultParallelism, pairs.count() // block_batteries + 1),
+        "_runner": names.count() // block_runners + 1,
+    }
+
+    def dealt(side: DataFrame, own: str, other: str, *keys: str) -> GroupedData:
+        side = side.withColumn(own, F.pmod(F.xxhash64(*keys), F.lit(blocks[own])).cast("int"))
+        side = side.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1))))
+        # A stated number of partitions keeps Spark from merging the blocks, which are small but much work.
+        return side.repartition(blocks["_battery"] * blocks["_runner"], "_battery", "_runner").groupBy("_battery", "_runner")
+
+    def best(batteries: pd.DataFrame, runners: pd.DataFrame) -> pd.DataFrame:
+        found = [pd.DataFrame({"pitcher": [], "catcher": [], "runner": [], "p_steal": []})]
+        if len(batteries) and len(runners):
+            runners = runners.sort_values("runner")
+            name, reached = runners["runner"].to_numpy(), leaves.reached(np.stack(runners["inputs"]), of_runner).T
+            number = batteries.groupby(["pitcher", "catcher"]).ngroup()
+            for _, part in batteries.groupby(number // 50):
+                part = part.sort_values(["pitcher", "catcher"])
+                first = np.flatnonzero(~part.duplicated(["pitcher", "catcher"]))
+                margin = leaves.reached(np.stack(part["inputs"]), ~of_runner) * leaves.values @ reached
+                chance = np.add.reduceat(part["usage"].to_numpy()[:, None] / (1 + np.exp(-2 * margin)), first, axis=0)
+                order = np.argsort(-chance.round(6), axis=1, kind="stable")[:, :top]
+                pair = part.iloc[np.repeat(first, order.shape[1])]
+                found.append(
+                    pd.DataFrame(
+                        {
+                            "pitcher": pair["pitcher"].to_numpy(), "catcher": pair["catcher"].to_numpy(),
+                            "runner": name[order.ravel()], "p_steal": np.take_along_axis(chance, order, axis=1).ravel(),
+                        }
+                    )
+                )
+        return pd.concat(found[1:] or found, ignore_index=True)
+
+    sides = dealt(batteries, "_battery", "_runner", "pitcher", "catcher").cogroup(dealt(runners, "_runner", "_battery", "runner"))
+    chances = sides.applyInPandas(best, "pitcher string, catcher string, runner string, p_steal double").withColumn("p_steal", F.round("p_steal", 6))
+    by_chance = Window.partitionBy("pitcher", "catcher").orderBy(F.desc("p_steal"), "runner")
+    ranked = chances.withColumn("rank", F.row_number().over(by_chance))
     return ranked.where(F.col("rank") <= top).select("pitcher", "catcher", "rank", "runner", "p_steal")
 
 

@@ -164,6 +164,16 @@ def test_ranked_runners_are_the_likeliest_of_all(spark, sf01):
     assert all([rank for rank, *_ in sorted(rows)] == list(range(1, min(10, len(runners)) + 1)) for rows in ranked.values())
 
 
+def test_steal_targets_do_not_depend_on_blocks(spark, sf01):
+    from fieldbook.plans import steal_model as sm
+
+    pitches, throws = (st.read_table(spark, sf01, name) for name in ("steal_pitches", "throw_tracks"))
+    ranked = sm.rank_targets(
+        sm.steal_pipeline(spark, sf01), sm.batteries(pitches, throws), st.profiles(spark, sf01), block_batteries=30, block_runners=20
+    )
+    assert sorted(ranked.collect()) == sorted(sm.steal_target_ranking(spark, sf01).collect())
+
+
 def test_saved_models_train_on_few_partitions(spark, monkeypatch):
     from pyspark.ml.feature import SQLTransformer
 
