@@ -264,7 +264,7 @@ def rank_targets(
         return side.repartition(blocks["_battery"] * blocks["_runner"], "_battery", "_runner").groupBy("_battery", "_runner")
 
     def best(batteries: pd.DataFrame, runners: pd.DataFrame) -> pd.DataFrame:
-        found = [pd.DataFrame({"pitcher": [], "catcher": [], "runner": [], "p_steal": []})]
+        found = [pd.DataFrame(columns=["pitcher", "catcher", "runner", "p_steal"])]
         if len(batteries) and len(runners):
             runners = runners.sort_values("runner")
             name, reached = runners["runner"].to_numpy(), leaves.reached(np.stack(runners["inputs"]), of_runner).T

@@ -167,11 +167,12 @@ def test_ranked_runners_are_the_likeliest_of_all(spark, sf01):
 def test_steal_targets_do_not_depend_on_blocks(spark, sf01):
     from fieldbook.plans import steal_model as sm
 
-    pitches, throws = (st.read_table(spark, sf01, name) for name in ("steal_pitches", "throw_tracks"))
-    ranked = sm.rank_targets(
-        sm.steal_pipeline(spark, sf01), sm.batteries(pitches, throws), st.profiles(spark, sf01), block_batteries=30, block_runners=20
-    )
-    assert sorted(ranked.collect()) == sorted(sm.steal_target_ranking(spark, sf01).collect())
+    model, measures = sm.steal_pipeline(spark, sf01), st.profiles(spark, sf01)
+    pairs = sm.batteries(*(st.read_table(spark, sf01, name) for name in ("steal_pitches", "throw_tracks")))
+    want = sorted(sm.steal_target_ranking(spark, sf01).collect())
+    assert sorted(sm.rank_targets(model, pairs, measures, block_batteries=30, block_runners=20).collect()) == want
+    few = pairs.where(F.col("pitcher") == want[0].pitcher)  # leaves most blocks empty
+    assert sorted(sm.rank_targets(model, few, measures).collect()) == [r for r in want if r.pitcher == want[0].pitcher]
 
 
 def test_saved_models_train_on_few_partitions(spark, monkeypatch):
