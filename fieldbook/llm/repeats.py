@@ -51,7 +51,7 @@ SHALLOW = 24
 CONTEXTS_PER_TASK = 20_000
 MOST_CONTEXTS = CONTEXTS_PER_TASK
 #: Compressed bytes of the texts that a task reads at a time, about.
-PART_BYTES = 16 << 20
+PART_BYTES = 10 << 20
 
 _CHUNK = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
@@ -98,7 +98,7 @@ def texts(folder: str, file: str, group: int) -> Iterator[tuple[int | None, byte
 
 def written_parts(spark: SparkSession, documents: DataFrame, folder: str, part_bytes: int) -> list[tuple[str, int]]:
     """Write the texts to the folder; (file, row group) of every part."""
-    documents.select(F.col("doc_id").cast("long"), "text").write.option("parquet.block.size", part_bytes).parquet(folder)
+    documents.select(F.col("doc_id").cast("long"), "text").write.options(**{"parquet.block.size": part_bytes, "compression": "zstd"}).parquet(folder)
     store, path = open_store(folder)
     names = sorted(f.base_name for f in store.get_file_info(fs.FileSelector(path)) if f.base_name.endswith(".parquet"))
 

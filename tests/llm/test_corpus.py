@@ -10,6 +10,7 @@ from collections import Counter
 from itertools import product
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -313,6 +314,7 @@ def test_repeats_are_sought_in_parts_of_bounded_size(spark):
     documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
     folder = f"{work_folder(spark, 'parts')}/texts"
     parts = repeats.written_parts(spark, documents, folder, 100_000)
+    assert {pq.ParquetFile(f"{folder}/{file}").metadata.row_group(group).column(1).compression for file, group in parts} == {"ZSTD"}
     held = [list(repeats.texts(folder, *part)) for part in parts]
     assert len({file for file, _ in parts}) == 1
     assert max(sum(len(text) for _, text in part) for part in held) < sum(map(len, texts)) / 3
