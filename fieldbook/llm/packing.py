@@ -4,10 +4,11 @@ The number of pieces of each length is a histogram of at most ``capacity``
 rows, whatever the corpus holds. How to fill sequences is a linear program over
 configurations (multisets of lengths that fit one sequence): cover the
 histogram with as few configurations as possible. It is solved by column
-generation: best fit gives the first solution, and an unbounded knapsack (dynamic
+generation: sequences filled to the brim, longest first, give the first solution, and an unbounded knapsack (dynamic
 programming over the capacity) finds configurations that are worth more than the
 sequence they take, which enter the solution. The knapsack also gives a lower
-bound of the number of sequences, which tells when the solution is good enough.
+bound of the number of sequences, which tells when the solution is good enough;
+the search also ends when further rounds save next to nothing.
 The fractional solution is rounded down and the few pieces left over are placed
 best fit, longest first, whole groups of equal sequences at a time, so the
 plan's size and time don't grow with the rows.
@@ -56,38 +57,49 @@ def best_values(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> tuple
     return value, chosen
 
 
-def fractional_best_fit(counts: dict[int, int], capacity: int) -> list[tuple[int, ...]]:
-    """As many configurations as lengths, with which best fit covers the counts if sequences can be divided.
+def full_fillings(counts: dict[int, int], capacity: int) -> list[tuple[int, ...]]:
+    """As many configurations as lengths, which cover the counts with little room left over if sequences can be divided.
 
-    Every length adds one: it opens new sequences or divides a group of equal ones. So they are linearly independent.
+    The longest length left is joined by the length, or the two, that fill its sequence and of which most are left.
+    Every configuration is used until one of its lengths has run out, which no later one holds. So they are linearly
+    independent.
     """
-    groups: dict[int, list[tuple[tuple[int, ...], float]]] = defaultdict(list)
-    for length in sorted(counts, reverse=True):
-        left = float(counts[length])
-        while room := min((r for r, found in groups.items() if r >= length and found), default=0):
-            filling, times = groups[room].pop()
-            if times >= left:
-                groups[room].append((filling, times - left))
-                groups[room - length].append(((*filling, length), left))
-                break
-            groups[room - length].append(((*filling, length), times))
-            left -= times
-        else:
-            each = capacity // length
-            groups[capacity - each * length].append(((length,) * each, left / each))
-    return [filling for found in groups.values() for filling, _ in found]
+    left = np.zeros(capacity + 1)
+    left[list(counts)] = list(counts.values())
+    found = []
+    while left.any():
+        filling = [int(np.flatnonzero(left)[-1])]
+        while left[: (room := capacity - sum(filling)) + 1].any():
+            short = np.arange(room // 2 + 1)  # 0 stands for a length that fills the room alone
+            pairs = np.minimum(left[short], left[room - short])
+            pairs[0] = left[room]
+            best = int(pairs.argmax())
+            filling += [x for x in (room - best, best) if x] if pairs[best] else [int(left[: room + 1].argmax())]
+        lengths, each = np.unique(filling, return_counts=True)
+        times = left[lengths] / each
+        left[lengths] -= each * times.min()
+        out = lengths[times <= times.min() * (1 + 1e-9)]
+        left[out] = 0
+        found += [tuple(sorted(filling, reverse=True)), *((x,) * (capacity // x) for x in out[1:].tolist())]
+    return found
 
 
 def fractional_cover(counts: dict[int, int], capacity: int, gap: float) -> dict[tuple[int, ...], float]:
-    """Configurations and how often to use each to cover the counts, at most one sequence or the share ``gap`` above the fewest."""
+    """Configurations and how often to use each to cover the counts, at most one sequence or the share ``gap`` above the fewest.
+
+    Where the bound stays too low to show that, the search ends when twenty rounds save less than that.
+    """
     lengths = np.array(sorted(counts))
     need = np.array([counts[x] for x in lengths], float)
-    basis = np.array([np.bincount(f, minlength=capacity + 1)[lengths] for f in fractional_best_fit(counts, capacity)], float).T
-    bound = lengths @ need / capacity
+    basis = np.array([np.bincount(f, minlength=capacity + 1)[lengths] for f in full_fillings(counts, capacity)], float).T
+    bound, before = lengths @ need / capacity, np.inf
     for number in count():
         if number % 20 == 0:  # afresh, before rounding errors add up
             inverse = np.linalg.inv(basis)
             amounts, prices = np.maximum(inverse @ need, 0), inverse.sum(axis=0)
+            if before - amounts.sum() <= max(1, gap * bound):
+                break
+            before = amounts.sum()
         value, chosen = best_values(lengths, prices, capacity)
         bound = max(bound, prices @ need / value[capacity])
         if amounts.sum() - bound <= max(1, gap * bound) or value[capacity] <= 1 + 1e-9:

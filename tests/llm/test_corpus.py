@@ -113,6 +113,15 @@ def test_linear_program_places_most_pieces():
     assert sum(int(amount) * len(filling) for filling, amount in cover.items()) > 0.9 * len(lengths)
 
 
+def test_sequence_plan_needs_few_rounds_where_one_length_is_frequent(monkeypatch):
+    rng = np.random.default_rng(7)
+    lengths = np.concatenate([rng.gamma(4, 90, 12_000).astype(int) % 1023 + 1, np.full(4000, 330)])
+    rounds, knapsack = [], packing.best_values
+    monkeypatch.setattr(packing, "best_values", lambda *args: rounds.append(1) or knapsack(*args))
+    plan = packing.plan_sequences({int(a): int(b) for a, b in zip(*np.unique(lengths, return_counts=True))}, 1024)
+    assert len(rounds) <= 100 and sum(times for _, times in plan) <= 1.01 * lengths.sum() / 1024
+
+
 def test_mix_meets_targets(spark):
     rng = random.Random(0)
     rows = [(i, rng.choice([None, "a", "b", "tiny"] + ["big"] * 6), rng.randint(0, 40)) for i in range(4000)]
