@@ -84,6 +84,31 @@ def full_fillings(counts: dict[int, int], capacity: int) -> list[tuple[int, ...]
     return found
 
 
+def enter(inverse: np.ndarray, change: np.ndarray, out: int) -> None:
+    """Put a column in place of the basis column ``out``; ``change`` is the inverse times that column."""
+    row = inverse[out] / change[out]
+    rows, columns = np.flatnonzero(change), np.flatnonzero(row)
+    inverse[np.ix_(rows, columns)] -= np.outer(change[rows], row[columns])
+    inverse[out] = row
+
+
+def combined(inverse: np.ndarray, column: np.ndarray) -> np.ndarray:
+    """The inverse times a column with few entries."""
+    held = np.flatnonzero(column)
+    return (inverse[:, held] * column[held]).sum(axis=1)
+
+
+def inverted(basis: np.ndarray) -> np.ndarray:
+    """The inverse, column by column: most entries are 0, and numpy's own can hang in a process that runs a Spark session."""
+    inverse, place = np.eye(len(basis)), np.full(len(basis), -1)
+    for number, column in enumerate(basis.T):
+        change = combined(inverse, column)
+        out = int(np.where(place < 0, np.abs(change), -1).argmax())
+        place[out] = number
+        enter(inverse, change, out)
+    return inverse[np.argsort(place)]
+
+
 def fractional_cover(counts: dict[int, int], capacity: int, gap: float) -> dict[tuple[int, ...], float]:
     """Configurations and how often to use each to cover the counts, at most one sequence or the share ``gap`` above the fewest.
 
@@ -95,8 +120,8 @@ def fractional_cover(counts: dict[int, int], capacity: int, gap: float) -> dict[
     bound, before = lengths @ need / capacity, np.inf
     for number in count():
         if number % 20 == 0:  # afresh, before rounding errors add up
-            inverse = np.linalg.inv(basis)
-            amounts, prices = np.maximum(inverse @ need, 0), inverse.sum(axis=0)
+            inverse = inverted(basis)
+            amounts, prices = np.maximum(combined(inverse, need), 0), inverse.sum(axis=0)
             if before - amounts.sum() <= max(1, gap * bound):
                 break
             before = amounts.sum()
@@ -114,18 +139,17 @@ def fractional_cover(counts: dict[int, int], capacity: int, gap: float) -> dict[
             gain = prices @ column - 1
             if gain <= 0.2 * (value[capacity] - 1):  # worth little since the prices changed
                 continue
-            held = np.flatnonzero(column)
-            change = inverse[:, held] @ column[held]
+            change = combined(inverse, column)
             falling = np.flatnonzero(change > 1e-7)
             steps = amounts[falling] / change[falling]
             ties = falling[steps <= steps.min() * (1 + 1e-9) + 1e-9]
             out = ties[change[ties].argmax()]
-            row, step = inverse[out] / change[out], amounts[out] / change[out]
-            inverse -= np.outer(change, row)
-            inverse[out], basis[:, out] = row, column
+            step = amounts[out] / change[out]
+            enter(inverse, change, out)
+            basis[:, out] = column
             amounts = np.maximum(amounts - step * change, 0)
             amounts[out] = step
-            prices = prices - gain * row
+            prices = prices - gain * inverse[out]
     fillings = (tuple(np.repeat(lengths, column.astype(int))[::-1].tolist()) for column in basis.T)
     return dict(zip(fillings, amounts.tolist()))
 
