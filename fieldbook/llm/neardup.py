@@ -4,6 +4,7 @@ A document is the set of its distinct four-word (or longer) shingles. Two small
 collections of ``SIDE`` band values each are made from minhashes; every pair of
 one value from either collection is a table key. So ``SIDE ** 2`` tables cost
 ``2 * SIDE`` bands of minhashes, the square root of what separate tables need.
+Values that only one class has are left out before keys are made of them.
 
 Documents with equal sets form a class, and only classes are compared:
 
@@ -133,6 +134,20 @@ def sketch(documents: DataFrame, size: int) -> DataFrame:
     return rows.mapInArrow(make, "doc_id long, text_key long, n_shingles long, class long, bands array<long>")
 
 
+def repeated_bands(classes: DataFrame) -> DataFrame:
+    """(class, place, value) of the band values that several classes have; no other value can be part of a shared key."""
+    values = classes.select("class", F.posexplode("bands").alias("place", "value"))
+    several = values.groupBy("value").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+    return values.join(several.select("value"), "value").select("class", "place", "value")
+
+
+def table_keys(values: DataFrame) -> DataFrame:
+    """(table_key, class) for every pair of a class's band values from the two collections."""
+    one = values.where(F.col("place") < SIDE).select("class", F.col("value").alias("one"))
+    other = values.where(F.col("place") >= SIDE).select("class", F.col("value").alias("other"))
+    return one.join(other, "class").select(F.xxhash64("one", "other").alias("table_key"), "class")
+
+
 def full_sets(documents: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
     """(class, codes) for the classes whose text_key is wanted (class, text_key)."""
 
@@ -211,9 +226,7 @@ def group_near_duplicates(spark: SparkSession, documents: DataFrame, size: int =
     classes = stored(
         spark, classes.agg(F.min("doc_id").alias("first_id"), F.first("text_key").alias("text_key"), F.first("bands").alias("bands")), "classes"
     )
-    one = classes.select("class", "bands", F.explode(F.slice("bands", 1, SIDE)).alias("one"))
-    tables = one.select("class", "one", F.explode(F.slice("bands", SIDE + 1, SIDE)).alias("other"))
-    tables = tables.select(F.xxhash64("one", "other").alias("table_key"), "class")
+    tables = table_keys(stored(spark, repeated_bands(classes), "bands"))
     shared = tables.groupBy("table_key").agg(F.min("class").alias("pivot"), F.max("class").alias("last")).where("pivot < last")
     pairs = tables.join(shared, "table_key").where("class <> pivot").select(F.col("pivot").alias("a"), F.col("class").alias("b"))
     pairs = stored(spark, pairs.distinct(), "candidates")

@@ -75,6 +75,14 @@ def test_archive_round_trip(spark, documents, rows):
     assert archive.read_documents(archive.write_archive(spark, documents.limit(0), empty, path, 2), empty).count() == 0
 
 
+def test_table_keys_are_made_of_repeated_band_values_only(spark):
+    side = neardup.SIDE
+    bands = {1: range(2 * side), 2: [0, *range(101, 100 + side), side, *range(201, 200 + side)], 3: range(300, 300 + 2 * side)}
+    classes = spark.createDataFrame([(c, list(values)) for c, values in bands.items()], "class long, bands array<long>")
+    found = neardup.table_keys(neardup.repeated_bands(classes)).collect()
+    assert sorted(r["class"] for r in found) == [1, 2] and len({r.table_key for r in found}) == 1
+
+
 def test_packing_holds_every_token_once(spark, documents, rows):
     path = tokens.tokenizer_file("byte_bpe_50k.json")
     found = packing.pack_documents(spark, documents, path, capacity=256).toPandas()
