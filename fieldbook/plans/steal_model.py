@@ -10,18 +10,17 @@ matchup rows are encoded exactly like the training rows.
 
 from __future__ import annotations
 
-import re
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fieldbook.operators.boosting import DEPTH, BoostedTrees, BoostedTreesModel
 from fieldbook.operators.metrics import calibration_bin
 from fieldbook.operators.models import (
     assembler,
@@ -83,18 +82,9 @@ def model_inputs() -> list[str]:
     return names
 
 
-def boosted(rounds: int = ROUNDS, seed: int = SEED) -> GBTClassifier:
+def boosted(rounds: int = ROUNDS, seed: int = SEED) -> BoostedTrees:
     """Logistic loss, depth 3, learning rate 0.05, 80% of rows and of inputs per tree."""
-    return GBTClassifier(
-        maxDepth=3,
-        maxIter=rounds,
-        stepSize=0.05,
-        subsamplingRate=0.8,
-        featureSubsetStrategy="0.8",
-        lossType="logistic",
-        labelCol="label",
-        seed=seed,
-    )
+    return BoostedTrees(rounds, rate=0.05, share=0.8, seed=seed)
 
 
 def stages(rounds: int = ROUNDS) -> list:
@@ -139,8 +129,7 @@ def holdout_calibration(
 
     Boosting is traced on the holdout (log loss after every round) until
     ``patience`` rounds bring no improvement, or ``rounds`` are reached; the
-    model is then refitted with the best number of rounds. Round m of a
-    boosting run depends only on the seed and m, so a shorter run is the
+    model is then cut after its best round. A shorter boosting run is the
     start of a longer one: the trace is grown in doubling budgets (from
     ``first_budget``) and stops as soon as it shows the stopping point.
     """
@@ -151,12 +140,12 @@ def holdout_calibration(
         while True:
             full = Pipeline(stages=stages(budget)).fit(train)
             prepared = PipelineModel(stages=full.stages[:-1]).transform(test)
-            losses = full.stages[-1].evaluateEachIteration(prepared)
+            losses = full.stages[-1].losses(prepared)
             k = best_round(losses, patience)
             if len(losses) - k >= patience or budget >= rounds:
                 break
             budget = min(rounds, 2 * budget)
-        model = full if k == budget else Pipeline(stages=stages(k)).fit(train)
+        model = PipelineModel(stages=[*full.stages[:-1], full.stages[-1].first(k)])
         scored = score(model, test).select("label", "p_stole", calibration_bin("p_stole").alias("bin"))
         err = (F.col("p_stole") - F.col("label")) ** 2
         bins = scored.groupBy("bin").agg(
@@ -207,21 +196,13 @@ class Leaves(NamedTuple):
         return held.astype(float)
 
 
-def tree_leaves(trees: GBTClassificationModel) -> Leaves:
-    """The leaves of all trees, read from the model's description."""
-    found, path, weight = [], [], 1.0
-    for line in trees.toDebugString.splitlines():
-        text = line.strip()
-        if tree := re.fullmatch(r"Tree \d+ \(weight (\S+)\):", text):
-            path, weight, margin = [], float(tree[1]), len(line) - len(text) + 2
-        elif step := re.fullmatch(r"(?:If|Else) \(feature (\d+) (<=|>) (\S+)\)", text):
-            path = [*path[: len(line) - len(text) - margin], (int(step[1]), float(step[3]), step[2] == "<=")]
-        elif text.startswith("Predict: "):
-            found.append((weight * float(text.removeprefix("Predict: ")), path))
-    depth = max(len(path) for _, path in found)
-    padded = [path + [(0, np.inf, True)] * (depth - len(path)) for _, path in found]
-    inputs, limits, below = (np.array([[step[i] for step in path] for path in padded]).reshape(-1, depth).T for i in range(3))
-    return Leaves(np.array([value for value, _ in found]), inputs.astype(int), limits.astype(float), below.astype(bool))
+def tree_leaves(trees: BoostedTreesModel) -> Leaves:
+    """The leaves of all trees."""
+    inputs, limits, values = trees.trees()
+    leaf = np.arange(2**DEPTH)
+    nodes = [2**level - 1 + (leaf >> (DEPTH - level)) for level in range(DEPTH)]
+    below = [np.tile(leaf >> (DEPTH - 1 - level) & 1 == 0, len(values)) for level in range(DEPTH)]
+    return Leaves(values.ravel(), *(np.stack([part[:, at].ravel() for at in nodes]) for part in (inputs, limits)), np.stack(below))
 
 
 def rank_targets(
@@ -237,6 +218,7 @@ def rank_targets(
     """
     spark = pairs.sparkSession
     encoder, leaves = PipelineModel(stages=model.stages[:-1]), tree_leaves(model.stages[-1])
+    start = model.stages[-1].getOrDefault("start")
     of_runner = np.array([name.removeprefix("x_").removesuffix("_missing") in RUNNER_INPUTS for name in model_inputs()])
 
     def encoded(rows: DataFrame, *names: str) -> DataFrame:
@@ -273,7 +255,7 @@ def rank_targets(
                 part = part.sort_values(["pitcher", "catcher"])
                 first = np.flatnonzero(~part.duplicated(["pitcher", "catcher"]))
                 margin = leaves.reached(np.stack(part["inputs"]), ~of_runner) * leaves.values @ reached
-                chance = np.add.reduceat(part["usage"].to_numpy()[:, None] / (1 + np.exp(-2 * margin)), first, axis=0)
+                chance = np.add.reduceat(part["usage"].to_numpy()[:, None] / (1 + np.exp(-start - margin)), first, axis=0)
                 order = np.argsort(-chance.round(6), axis=1, kind="stable")[:, :top]
                 pair = part.iloc[np.repeat(first, order.shape[1])]
                 found.append(
