@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 DEPTH, BINS = 3, 32
 TASK_ROWS = 100_000
+SHARED_ROWS = 30_000  # rows of a task, about, once they are dealt to many: few enough for steps far shorter than a second
 KEPT_TREES = 20  # trees after which the tasks keep their rows' new scores
 #: Added to a node's curvature, which keeps the steps of small leaves short; and the least curvature of a leaf.
 SHRINK, LEAST_CURVATURE = 1.0, 1.0
@@ -169,8 +170,9 @@ class BoostedTrees(Estimator):
         mean = min(max(mean, 1e-6), 1 - 1e-6)
         limits, start = bin_limits(rows), float(np.log(mean / (1 - mean)))
         settings = self.settings | {"width": len(limits)}
-        parts = rows.repartition(n // TASK_ROWS + 1).rdd.mapPartitions(lambda own: [part_of(own, limits, start)])
-        trees = grow_in_jobs(parts, **settings) if n >= TASK_ROWS else parts.map(lambda part: grow_in_task(part, **settings)).first()
+        tasks = 1 if n < TASK_ROWS else n // SHARED_ROWS
+        parts = rows.repartition(tasks).rdd.mapPartitions(lambda own: [part_of(own, limits, start)])
+        trees = grow_in_jobs(parts, **settings) if tasks > 1 else parts.map(lambda part: grow_in_task(part, **settings)).first()
         model = BoostedTreesModel()
         model._set(
             start=start,

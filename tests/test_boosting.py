@@ -41,5 +41,6 @@ def test_boosting_takes_one_job_for_all_trees_of_a_small_table(spark, rows):
 
 def test_many_tasks_grow_the_same_trees(rows, monkeypatch):
     alone = fitted(rows, 30).trees()
-    monkeypatch.setattr(boosting, "TASK_ROWS", 800)
+    monkeypatch.setattr(boosting, "TASK_ROWS", 2000)
+    monkeypatch.setattr(boosting, "SHARED_ROWS", 800)
     assert all(np.array_equal(a, b) for a, b in zip(alone, fitted(rows, 30).trees()))
